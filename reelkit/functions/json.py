@@ -28,7 +28,7 @@ def is_object(doc: Column) -> Column:
 
 def field(doc: Column, name: str) -> Column:
     """The VARIANT value of top-level field ``name`` (null when absent)."""
-    return F.variant_get(doc, f"$.{name}")
+    return F.try_variant_get(doc, f"$.{name}", "variant")
 
 
 def kind(value: Column) -> Column:

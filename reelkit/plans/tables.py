@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelkit.operators import ratings as R
 from reelkit.operators.ordering import global_rank
 from reelkit.plans import sqlparts as Q
-from reelkit.session import output_dir, use_utc
+from reelkit.session import output_dir
 from reelkit.sources import catalogue as C
 from reelkit.sources.tables import table
 
@@ -311,8 +311,10 @@ def activity_cohorts(
     Cohort sizes count users before the catalogue join; mean ratings are over
     train rows of catalogue movies, averaged per user and then per cohort.
     """
-    use_utc(spark)
-    cut_s = spark.sql(f"SELECT unix_timestamp(timestamp'{cut}')").first()[0]
+    import datetime as dt
+
+    t = dt.datetime.fromisoformat(cut).replace(tzinfo=dt.timezone.utc)
+    cut_s = int(t.timestamp())
     train = valid(spark, tables_dir).filter(F.col("timestamp") < cut_s)
     per_user = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     lo, hi = cuts
