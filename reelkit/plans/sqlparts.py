@@ -82,10 +82,12 @@ MESSAGES = """msgs AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" AS arrival,
     regexp_extract(topic, '[^.]*$') AS event_type, decode(value) AS payload
   FROM topic_messages
+), jtext AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM msgs
 ), docs AS (
-  SELECT *, json_valid(payload) AND json_type(payload) = 'OBJECT' AS is_json,
-    CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload::JSON END AS doc
-  FROM msgs
+  SELECT * EXCLUDE (j), coalesce(json_type(j) = 'OBJECT', false) AS is_json,
+    CASE WHEN json_type(j) = 'OBJECT' THEN j::JSON END AS doc
+  FROM jtext
 )"""
 
 
@@ -118,3 +120,39 @@ def jintarray(doc: str, f: str) -> str:
         f"AND CAST(x AS DOUBLE) = floor(CAST(x AS DOUBLE)))), true) "
         f"THEN list_transform(json_extract({doc}, '$.{f}[*]'), lambda x: CAST(CAST(x AS DOUBLE) AS BIGINT)) END)"
     )
+
+
+def _jtest(doc: str, f: str, ftype: str) -> str:
+    t = jtype(doc, f)
+    if ftype == "integer":
+        return f"({jint(doc, f)} IS NOT NULL)"
+    if ftype == "number":
+        return f"({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE'))"
+    if ftype == "string":
+        return f"({t} = 'VARCHAR')"
+    if ftype == "boolean":
+        return f"({t} = 'BOOLEAN')"
+    return f"({jintarray(doc, f)} IS NOT NULL)"
+
+
+def violations_sql(doc: str = "doc") -> str:
+    """DuckDB expression of the reasons list for the four schema types (same words as the Spark check)."""
+    from reelkit.sources.bus import EVENT_SCHEMAS, NOT_OBJECT, TYPE_WORDS, range_words
+
+    branches = []
+    for name, fields in EVENT_SCHEMAS.items():
+        items = []
+        for f, ftype, low, high in fields:
+            items.append(f"CASE WHEN {jtype(doc, f)} IS NULL THEN '{f}: missing' END")
+            items.append(f"CASE WHEN {jtype(doc, f)} IS NOT NULL AND NOT {_jtest(doc, f, ftype)} THEN '{f}: not {TYPE_WORDS[ftype]}' END")
+            if low is not None or high is not None:
+                n = jnum(doc, f)
+                conds = []
+                if low is not None:
+                    conds.append(f"{n} < {float(low)}")
+                if high is not None:
+                    conds.append(f"{n} > {float(high)}")
+                items.append(f"CASE WHEN {n} IS NOT NULL AND ({' OR '.join(conds)}) THEN '{f}: {range_words(low, high)}' END")
+        lst = "list_filter([" + ", ".join(items) + "], lambda x: x IS NOT NULL)"
+        branches.append(f"WHEN event_type = '{name}' THEN CASE WHEN is_json THEN {lst} ELSE ['{NOT_OBJECT}'] END")
+    return "CASE " + " ".join(branches) + " END"

@@ -56,6 +56,22 @@ EVENT_SCHEMAS: dict[str, list[tuple[str, str, float | None, float | None]]] = {
 
 SCHEMA_TYPES = list(EVENT_SCHEMAS)
 
+TYPE_WORDS = {
+    "integer": "an integer",
+    "number": "a number",
+    "string": "a string",
+    "boolean": "a boolean",
+    "integer_array": "an array of integers",
+}
+
+NOT_OBJECT = "value is not a JSON object"
+
+
+def range_words(low: float | None, high: float | None) -> str:
+    if high is None:
+        return f"below {low:g}"
+    return f"outside [{low:g}, {high:g}]"
+
 _TYPE_TEST = {
     "integer": J.is_integer,
     "number": J.is_number,
@@ -109,7 +125,7 @@ def violations(doc: Column, etype: Column) -> Column:
 
     Null for types without a schema.
     """
-    not_object = F.array(F.lit("value is not a JSON object"))
+    not_object = F.array(F.lit(NOT_OBJECT))
     branches = None
     for name, fields in EVENT_SCHEMAS.items():
         checks = []
@@ -117,7 +133,7 @@ def violations(doc: Column, etype: Column) -> Column:
             v = J.field(doc, fname)
             checks.append(F.when(v.isNull(), F.lit(f"{fname}: missing")))
             checks.append(
-                F.when(v.isNotNull() & ~_TYPE_TEST[ftype](v), F.lit(f"{fname}: not {ftype.replace('_', ' of ')}"))
+                F.when(v.isNotNull() & ~_TYPE_TEST[ftype](v), F.lit(f"{fname}: not {TYPE_WORDS[ftype]}"))
             )
             if low is not None or high is not None:
                 num = J.as_double(v)
@@ -126,8 +142,7 @@ def violations(doc: Column, etype: Column) -> Column:
                     bad = bad | (num < F.lit(float(low)))
                 if high is not None:
                     bad = bad | (num > F.lit(float(high)))
-                rng = f"[{low}, {high}]" if high is not None else f">= {low}"
-                checks.append(F.when(num.isNotNull() & bad, F.lit(f"{fname}: outside {rng}")))
+                checks.append(F.when(num.isNotNull() & bad, F.lit(f"{fname}: {range_words(low, high)}")))
         reasons = F.when(J.is_object(doc), F.array_compact(F.array(*checks))).otherwise(not_object)
         cond = etype == F.lit(name)
         branches = F.when(cond, reasons) if branches is None else branches.when(cond, reasons)
