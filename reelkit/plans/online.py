@@ -17,10 +17,10 @@ resp AS (SELECT "offset", arrival, {Q.jstr('doc', 'request_id')} AS request_id,
                 {Q.jstr('doc', 'model_version')} AS model_version, {Q.jintarray('doc', 'movie_ids')} AS movie_ids,
                 {Q.jnum('doc', 'latency_ms')} AS latency_ms, "partition", topic
          FROM docs WHERE event_type = 'reco_responses' AND is_json),
-latest AS (SELECT request_id, arg_max(user_id, (arrival, "offset", "partition", topic)) AS user_id,
-                  arg_max(model_version, (arrival, "offset", "partition", topic)) AS model_version,
-                  arg_max(movie_ids, (arrival, "offset", "partition", topic)) AS movie_ids,
-                  arg_max(latency_ms, (arrival, "offset", "partition", topic)) AS latency_ms
+latest AS (SELECT request_id, arg_max_null(user_id, (arrival, "offset", "partition", topic)) AS user_id,
+                  arg_max_null(model_version, (arrival, "offset", "partition", topic)) AS model_version,
+                  arg_max_null(movie_ids, (arrival, "offset", "partition", topic)) AS movie_ids,
+                  arg_max_null(latency_ms, (arrival, "offset", "partition", topic)) AS latency_ms
            FROM resp WHERE request_id IS NOT NULL AND request_id <> '' GROUP BY request_id),
 w AS (SELECT {Q.jstr('doc', 'recommendation_request_id')} AS request_id, {Q.jint('doc', 'movie_id')} AS movie_id,
              {Q.jint('doc', 'recommendation_rank')} AS rank, {Q.jnum('doc', 'watch_duration_minutes')} AS duration,
