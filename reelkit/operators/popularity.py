@@ -8,15 +8,24 @@ are computed once and passed in as literals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkit.operators.ordering import global_rank
 
 
+# Scores are compared at 9 decimals, so mathematically equal scores whose
+# last bits differ with summation order still tie and fall back to the id.
+SCORE_DECIMALS = 9
+
+
+def rank_key(score: str):
+    return F.round(F.col(score), SCORE_DECIMALS)
+
+
 def ranked(scores: DataFrame, score: str, name: str = "rank") -> DataFrame:
     """Rank every movie by ``score`` descending, ties by smaller movie_id, from 1."""
-    return global_rank(scores, [F.col(score).desc(), F.col("movie_id").asc()], name).withColumn(
+    return global_rank(scores, [rank_key(score).desc(), F.col("movie_id").asc()], name).withColumn(
         name, F.col(name).cast("int")
     )
 
@@ -60,11 +69,10 @@ def decayed_scores(train: DataFrame, days: float = 365.0, prior: float = 5.0, t_
 
 def top_list(scores: DataFrame, score: str, k: int) -> DataFrame:
     """The first ``k`` movies by ``score`` desc, id asc, as ``rank, movie_id, score`` (bounded by k)."""
-    head = scores.orderBy(F.col(score).desc(), F.col("movie_id")).limit(k)
-    from pyspark.sql import Window
-
+    order = [rank_key(score).desc(), F.col("movie_id")]
+    head = scores.orderBy(*order).limit(k)
     return head.select(
-        F.row_number().over(Window.orderBy(F.col(score).desc(), F.col("movie_id"))).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "movie_id",
         F.col(score).cast("double").alias("score"),
     )

@@ -47,7 +47,7 @@ SETTING_SQL = f"""{Q.VALID_RATINGS},
 train AS (SELECT * FROM valid WHERE "timestamp" < 973036800),
 test AS (SELECT * FROM valid WHERE "timestamp" >= 973036800),
 cnt AS (SELECT movie_id, count(*) AS c FROM train GROUP BY movie_id),
-lst AS (SELECT movie_id, CAST(row_number() OVER (ORDER BY c DESC, movie_id) AS INTEGER) AS rank FROM cnt ORDER BY c DESC, movie_id LIMIT 20),
+lst AS (SELECT movie_id, CAST(row_number() OVER (ORDER BY round(c, 9) DESC, movie_id) AS INTEGER) AS rank FROM cnt ORDER BY round(c, 9) DESC, movie_id LIMIT 20),
 truth AS (SELECT DISTINCT user_id, movie_id FROM test WHERE rating >= 4),
 sizes AS (SELECT user_id, count(*) AS t FROM truth GROUP BY user_id),
 hit AS (SELECT tr.user_id, l.rank FROM truth tr JOIN lst l USING (movie_id)),

@@ -44,7 +44,7 @@ def popularity_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
 POPULARITY_WEIGHTED_SQL = f"""WITH {Q.VALID_RATINGS},
 s AS (SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating FROM valid GROUP BY movie_id)
 SELECT movie_id, n, mean_rating, 0.7 * n + 0.3 * n * mean_rating AS score,
-  CAST(row_number() OVER (ORDER BY 0.7 * n + 0.3 * n * mean_rating DESC, movie_id) AS INTEGER) AS rank FROM s"""
+  CAST(row_number() OVER (ORDER BY round(0.7 * n + 0.3 * n * mean_rating, 9) DESC, movie_id) AS INTEGER) AS rank FROM s"""
 
 
 def popularity_decayed(spark: SparkSession, tables_dir: str, days: float = 365.0, prior: float = 5.0) -> DataFrame:
@@ -60,7 +60,7 @@ w AS (SELECT v.*, exp(-(g.t_max - v."timestamp") / 86400.0 / 365.0) AS w, g.mu F
 a AS (SELECT movie_id, count(*) AS n, sum(w) AS ww, sum(w * rating) / sum(w) AS m, any_value(mu) AS mu FROM w GROUP BY movie_id),
 s AS (SELECT movie_id, n, (m * n + mu * 5.0) / (n + 5.0) AS smoothed_rating, ww / n AS mean_weight,
              (m * n + mu * 5.0) / (n + 5.0) * ln(1 + n) * sqrt(ww) AS score FROM a)
-SELECT *, CAST(row_number() OVER (ORDER BY score DESC, movie_id) AS INTEGER) AS rank FROM s"""
+SELECT *, CAST(row_number() OVER (ORDER BY round(score, 9) DESC, movie_id) AS INTEGER) AS rank FROM s"""
 
 
 def rating_biases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def cold_start_fill(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
 COLD_START_FILL_SQL = f"""WITH {Q.VALID_RATINGS}, {Q.MESSAGES},
 g AS (SELECT avg(rating) AS mu FROM valid),
 b AS (SELECT movie_id, avg(rating) - any_value(g.mu) AS bias FROM valid, g GROUP BY movie_id),
-top AS (SELECT movie_id, bias, CAST(row_number() OVER (ORDER BY bias DESC, movie_id) AS INTEGER) AS rank FROM b ORDER BY bias DESC, movie_id LIMIT 10),
+top AS (SELECT movie_id, bias, CAST(row_number() OVER (ORDER BY round(bias, 9) DESC, movie_id) AS INTEGER) AS rank FROM b ORDER BY round(bias, 9) DESC, movie_id LIMIT 10),
 req AS (SELECT DISTINCT {Q.jint('doc', 'user_id')} AS user_id FROM docs WHERE event_type = 'reco_requests' AND is_json),
 cold AS (SELECT user_id FROM req WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM valid))
 SELECT cold.user_id, top.rank, top.movie_id, top.bias AS score FROM cold, top"""
