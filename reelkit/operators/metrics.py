@@ -105,3 +105,9 @@ def ranking_metrics(pu: DataFrame, ks: tuple[int, ...]) -> DataFrame:
         for k in ks
     ])
     return wide.select("users", F.explode(per_k).alias("m")).select("m.k", "users", *[f"m.{n}" for n in names])
+
+
+def rerank(recs: DataFrame, k: int) -> DataFrame:
+    """Renumber each user's remaining recommendations 1.. in their rank order and keep the first k."""
+    w = Window.partitionBy("user_id").orderBy("rank", "movie_id")
+    return recs.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
