@@ -7,7 +7,10 @@ inputs, so positions are computed in parallel:
 * ``global_rank`` range-partitions on the order, numbers rows inside each
   partition (``monotonically_increasing_id`` after a sort within the
   partition), and adds the row count of all earlier partitions.  Only one
-  count per partition is combined in order.
+  count per partition is combined in order.  The numbered rows are
+  checkpointed before they are counted: range bounds come from sampling, and
+  a second evaluation could draw other bounds, so the counts and the rows
+  must come from one materialisation.
 * ``label_by_cuts`` avoids even that shuffle of the full data: it counts rows
   per value of the leading order key, finds the few key values at which the
   cuts fall, labels every other row by a comparison, and ranks only the rows
@@ -20,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkit.session import cut_lineage
+
 _LOW33 = (1 << 33) - 1
 
 
@@ -37,7 +42,7 @@ def _offsets(counts: DataFrame, part: str, n: str, out: str) -> DataFrame:
 def global_rank(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add a 1-based position of each row in ``order`` (ties in arbitrary order)."""
     p = partitions or _partitions(df)
-    tagged = (
+    tagged = cut_lineage(
         df.repartitionByRange(p, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -57,8 +62,9 @@ def running_sum(df: DataFrame, order: list[Column], weight: str, name: str, part
     p = partitions or _partitions(df)
     ranged = df.repartitionByRange(p, *order).withColumn("_part", F.spark_partition_id())
     local_w = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum(weight).over(local_w))
-    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_n"))
+    # One materialisation feeds both the partition totals and the rows (see global_rank).
+    local = cut_lineage(ranged.withColumn("_local", F.sum(weight).over(local_w)))
+    totals = local.groupBy("_part").agg(F.sum(weight).alias("_n"))
     offsets = _offsets(totals, "_part", "_n", "_off")
     return (
         local.join(F.broadcast(offsets), "_part")
