@@ -149,9 +149,9 @@ def violations(doc: Column, etype: Column) -> Column:
     return branches
 
 
-def with_validation(messages: DataFrame) -> DataFrame:
+def with_validation(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decoded messages of the four schema types with ``reasons`` and ``valid``."""
-    d = decode(messages).filter(F.col("event_type").isin(*SCHEMA_TYPES))
+    d = decode(messages, dedupe).filter(F.col("event_type").isin(*SCHEMA_TYPES))
     return d.withColumn("reasons", violations(F.col("doc"), F.col("event_type"))).withColumn(
         "valid", F.size("reasons") == 0
     )
@@ -205,9 +205,9 @@ def requests(messages: DataFrame) -> DataFrame:
     )
 
 
-def responses(messages: DataFrame) -> DataFrame:
+def responses(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """reco_responses messages with leniently typed fields."""
-    d = decode(messages).filter((F.col("event_type") == "reco_responses") & F.col("is_json"))
+    d = decode(messages, dedupe).filter((F.col("event_type") == "reco_responses") & F.col("is_json"))
     return d.select(
         *POSITION,
         F.col("timestamp").alias("arrival"),
@@ -223,12 +223,12 @@ def responses(messages: DataFrame) -> DataFrame:
     )
 
 
-def interactions(messages: DataFrame) -> DataFrame:
+def interactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """user_interactions messages with leniently typed fields.
 
     ``has_completion`` tells an absent ``watch_completion`` key from a null one.
     """
-    d = decode(messages).filter((F.col("event_type") == "user_interactions") & F.col("is_json"))
+    d = decode(messages, dedupe).filter((F.col("event_type") == "user_interactions") & F.col("is_json"))
     return d.select(
         *POSITION,
         F.col("timestamp").alias("arrival"),
