@@ -139,36 +139,44 @@ def trailing_mean(df: DataFrame, partition: str, order: list[str], value: str, r
     return both.filter(~F.col("_halo")).drop("_chunk", "_halo")
 
 
-def admission_replay(log: DataFrame, key: str, limit: int, window_us: int = MINUTE_US) -> DataFrame:
+def admission_replay(log: DataFrame, key: str, limit: int, window_us: int = MINUTE_US,
+                     bursts_per_task: int = 2000) -> DataFrame:
     """Replay a sliding-window rate limit: ``key, requests, rejected``.
 
     A request is rejected when its key already has ``limit`` admitted
     requests in the last ``window_us`` (inclusive of its own instant).  The
     rule is sequential, but a pause of a whole window clears the state, so
     each key's requests are cut into bursts at such pauses (found from
-    global positions, not a per-key sort) and bursts are replayed in
-    parallel with ``applyInPandas``.
+    global positions, not a per-key sort).  Bursts are numbered in one
+    global order and replayed ``bursts_per_task`` at a time with
+    ``applyInPandas``; only a single burst with no pause is never split.
     """
     reqs = log.select(F.col(key).alias("key"), F.unix_micros("ts").alias("t"))
     ranked = global_rank(reqs, [F.col("key"), F.col("t")], "pos")
     prev = ranked.select((F.col("pos") + 1).alias("pos"), F.col("key").alias("pkey"), F.col("t").alias("pt"))
     flagged = ranked.join(prev, "pos", "left").withColumn(
         "new", F.when(F.col("pkey").isNull() | (F.col("pkey") != F.col("key")) | (F.col("t") - F.col("pt") >= window_us), 1).otherwise(0))
-    bursts = running_sum(flagged, [F.col("pos")], "new", "burst").select("key", "t", "burst")
+    bursts = running_sum(flagged, [F.col("pos")], "new", "burst").select(
+        "key", "t", "burst", F.floor(F.col("burst") / bursts_per_task).alias("task"))
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = pdf["t"].sort_values().to_numpy()
-        admitted: list[int] = []
-        head = 0
-        rejected = 0
-        for t in times:
+        pdf = pdf.sort_values(["burst", "t"])
+        requests: dict[str, int] = {}
+        rejected: dict[str, int] = {}
+        current, admitted, head = None, [], 0
+        for k, t, b in zip(pdf["key"].to_numpy(), pdf["t"].to_numpy(), pdf["burst"].to_numpy()):
+            if b != current:
+                current, admitted, head = b, [], 0
             while head < len(admitted) and admitted[head] <= t - window_us:
                 head += 1
+            requests[k] = requests.get(k, 0) + 1
             if len(admitted) - head < limit:
                 admitted.append(int(t))
             else:
-                rejected += 1
-        return pd.DataFrame({"key": [pdf["key"].iloc[0]], "requests": [len(times)], "rejected": [rejected]})
+                rejected[k] = rejected.get(k, 0) + 1
+        keys = list(requests)
+        return pd.DataFrame({"key": keys, "requests": [requests[k] for k in keys],
+                             "rejected": [rejected.get(k, 0) for k in keys]})
 
-    per_burst = bursts.groupBy("burst").applyInPandas(replay, "key string, requests long, rejected long")
-    return per_burst.groupBy("key").agg(F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected"))
+    per_task = bursts.groupBy("task").applyInPandas(replay, "key string, requests long, rejected long")
+    return per_task.groupBy("key").agg(F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected"))

@@ -74,7 +74,10 @@ def engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     w = bus.interactions(messages(spark, tables_dir)).filter(F.col("interaction_type") == "movie_watched")
     completion = F.when(F.col("has_completion"), F.col("completion")).otherwise(F.lit(1.0))
-    nz = lambda c: F.when(c != 0, c)
+
+    def nz(c):
+        return F.when(c != 0, c)
+
     return w.agg(
         F.count_if(F.col("duration").isNotNull() & (F.col("duration") != 0)).alias("watched"),
         F.avg(nz(F.col("duration"))).alias("mean_duration"),
