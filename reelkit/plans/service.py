@@ -518,3 +518,36 @@ def alert_intervals(spark: SparkSession, tables_dir: str, pending_steps: int = 1
     return runs.groupBy("rule", "severity", "_run").agg(
         F.timestamp_micros(F.min("t_us")).alias("start"), F.timestamp_micros(F.max("t_us")).alias("end"),
         F.count(F.lit(1)).alias("evaluations")).drop("_run")
+
+
+def service_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probe-style KPIs per endpoint and overall: every non-200 status is an error, latency over successes.
+
+    Success share is banded good at 99% or more, warning at 95% or more,
+    else critical; mean success latency good under 0.8 s, warning under
+    1.5 s, else critical.
+    """
+    log = request_log(spark, tables_dir)
+    ok = F.col("status") == 200
+    agg = log.rollup("endpoint").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(ok).alias("successes"),
+        F.avg(F.when(ok, F.col("latency_ms"))).alias("mean_success_latency_ms"))
+    success = 100.0 * F.col("successes") / F.col("requests")
+    lat = F.col("mean_success_latency_ms")
+    return agg.select(
+        "endpoint", "requests", success.alias("success_pct"), (100.0 - success).alias("error_pct"),
+        "mean_success_latency_ms",
+        F.when(success >= 99, "good").when(success >= 95, "warning").otherwise("critical").alias("success_band"),
+        F.when(lat.isNull(), None).when(lat < 800, "good").when(lat < 1500, "warning").otherwise("critical").alias(
+            "latency_band"))
+
+
+SERVICE_KPIS_SQL = """WITH a AS (
+  SELECT endpoint, count(*) AS requests, count_if(status = 200) AS successes,
+    avg(CASE WHEN status = 200 THEN latency_ms END) AS lat FROM request_log GROUP BY ROLLUP (endpoint)
+)
+SELECT endpoint, requests, 100.0 * successes / requests AS success_pct, 100.0 - 100.0 * successes / requests AS error_pct,
+  lat AS mean_success_latency_ms,
+  CASE WHEN 100.0 * successes / requests >= 99 THEN 'good' WHEN 100.0 * successes / requests >= 95 THEN 'warning' ELSE 'critical' END,
+  CASE WHEN lat IS NULL THEN NULL WHEN lat < 800 THEN 'good' WHEN lat < 1500 THEN 'warning' ELSE 'critical' END
+FROM a"""
