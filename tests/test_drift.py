@@ -15,6 +15,7 @@ CASES = [
     (D.detect_drift, D.DETECT_DRIFT_SQL),
     (D.rating_anomalies, D.RATING_ANOMALIES_SQL),
     (D.exposure_fairness, D.EXPOSURE_FAIRNESS_SQL),
+    (D.model_metric_drift, D.MODEL_METRIC_DRIFT_SQL),
 ]
 
 
