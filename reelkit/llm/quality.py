@@ -62,6 +62,9 @@ def measure(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50
 
     A document fails with fewer than ``min_words`` words, or with more than
     ``max_repeated_percent`` percent of them in repeated three-word windows.
+
+    Store the result before filtering on it: Spark moves filters below column
+    expressions and would compute these several times over.
     """
     text = body()
     pairs = F.zip_with("_hashed", _after(F.col("_hashed"), 1), lambda a, b: F.xxhash64(a, b))
