@@ -31,6 +31,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from reelkit.llm.components import components
 from reelkit.llm.storage import settled
@@ -89,7 +90,7 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return simhash(text)
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def _keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     tables = _golay_tables()
     flips = np.array([0] + [1 << i for i in range(23)], np.int64)

@@ -22,6 +22,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from reelkit.llm.storage import settled
 
@@ -56,7 +57,7 @@ def _scratch() -> np.ndarray:
     return np.zeros(1 << _BUCKET_BITS, np.int64)
 
 
-@F.pandas_udf("array<int>")
+@F.pandas_udf(ArrayType(IntegerType()))
 def _features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     owner = _scratch()
     for texts in batches:
