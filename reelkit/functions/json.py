@@ -17,8 +17,15 @@ _INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of ``text``, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``, or null when it is not one valid JSON value.
+
+    The parser ignores what follows a complete value.  The text is therefore
+    parsed as an element of an array and as a member of an object: nothing that
+    follows a value is allowed in both.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
 
 
 def is_object(doc: Column) -> Column:

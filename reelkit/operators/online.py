@@ -30,9 +30,9 @@ def watched_sets(w: DataFrame) -> DataFrame:
     )
 
 
-def sessions(msgs: DataFrame) -> DataFrame:
-    """Latest response per request id with its watched set (empty when none)."""
-    s = bus.latest_responses(msgs)
+def sessions(msgs: DataFrame, listed: bool = False) -> DataFrame:
+    """Latest response (with ``listed``, of those with a movie list) per request id and its watched set."""
+    s = bus.latest_responses(msgs, listed)
     ws = watched_sets(watches(msgs))
     empty_l = F.array().cast("array<bigint>")
     return s.join(ws, "request_id", "left").select(

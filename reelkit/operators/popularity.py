@@ -55,8 +55,10 @@ def decayed_scores(train: DataFrame, days: float = 365.0, prior: float = 5.0, t_
         F.count(F.lit(1)).alias("n"),
         F.sum("w").alias("W"),
         F.sum(F.col("w") * F.col("rating")).alias("WR"),
+        F.avg("rating").alias("plain"),
     )
-    m = F.col("WR") / F.col("W")
+    # Weights too small for a double leave the plain mean.
+    m = F.coalesce(F.try_divide("WR", "W"), F.col("plain"))
     s = (m * F.col("n") + F.lit(mu) * F.lit(float(prior))) / (F.col("n") + F.lit(float(prior)))
     return agg.select(
         "movie_id",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.functions import json as J
+from reelkit.functions.times import from_seconds
 from reelkit.operators import ratings as R
 from reelkit.plans import sqlparts as Q
 from reelkit.plans.splits import epoch_seconds
@@ -137,14 +138,14 @@ def normalize_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = table(spark, tables_dir, "ratings").select(
         F.lit("ratings").alias("source"),
         F.col("timestamp").cast("string").alias("raw"),
-        F.timestamp_seconds("timestamp").alias("event_time"),
+        from_seconds(F.col("timestamp")).alias("event_time"),
     )
     d = bus.decode(messages(spark, tables_dir)).filter(
         F.col("event_type").isin("watch", "rate", "reco_requests", "reco_responses", "user_interactions")
     )
     ts = J.field(F.col("doc"), "ts")
     text = J.field(F.col("doc"), "timestamp")
-    raw = F.when(F.col("event_type") == "user_interactions", F.to_json(text)).otherwise(F.to_json(ts))
+    raw = F.when(F.col("event_type") == "user_interactions", F.coalesce(J.as_string(text), F.to_json(text))).otherwise(F.to_json(ts))
     millis = J.as_double(ts)
     iso = J.as_string(text)
     when_ms = F.timestamp_micros(F.try_multiply(millis, F.lit(1000.0)).try_cast("long"))

@@ -129,7 +129,7 @@ SELECT NULL, count(*), avg(latency_ms), quantile_cont(latency_ms, 0.5), quantile
 def online_evaluation_report(spark: SparkSession, tables_dir: str, write: bool = True) -> DataFrame:
     """Success rate, CTR, precision at 1/5/10 and latency of served sessions; written as JSON."""
     msgs = messages(spark, tables_dir)
-    s = O.sessions(msgs).filter(F.col("movie_ids").isNotNull())
+    s = O.sessions(msgs, listed=True)
     lst = F.col("movie_ids")
     dist = F.array_distinct(lst)
     inter = F.size(F.array_intersect(dist, F.col("watched")))
@@ -162,8 +162,8 @@ def online_evaluation_report(spark: SparkSession, tables_dir: str, write: bool =
     return spark.read.schema(report.schema).json(out)
 
 
-ONLINE_EVALUATION_REPORT_SQL = f"""WITH {_SESSIONS_SQL},
-s AS (SELECT *, list_distinct(movie_ids) AS dist FROM sess WHERE movie_ids IS NOT NULL)
+ONLINE_EVALUATION_REPORT_SQL = f"""WITH {_SESSIONS_SQL.replace("FROM resp WHERE", "FROM resp WHERE movie_ids IS NOT NULL AND")},
+s AS (SELECT *, list_distinct(movie_ids) AS dist FROM sess)
 SELECT count(*) AS sessions, (SELECT count(*) FROM wv) AS watches,
   coalesce(avg(CASE WHEN len(list_intersect(dist, watched)) > 0 THEN 1.0 ELSE 0.0 END), 0) AS success_rate,
   coalesce(avg(CASE WHEN len(dist) > 0 THEN len(list_intersect(dist, watched)) / len(dist) END), 0) AS ctr,

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import service as V
 from reelkit.operators.quantiles import exact_percentiles
+from reelkit.session import use_utc
 from reelkit.sources.tables import table
 
 HEALTH_PATHS = ["/health", "/metrics", "/"]
 
 
 def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "request_log")
+    return table(use_utc(spark), tables_dir, "request_log")
 
 
 def request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,11 +109,12 @@ REQUEST_RATE_SQL = """SELECT endpoint, to_timestamp(floor(epoch(ts) / 300) * 300
 
 def availability_slo(spark: SparkSession, tables_dir: str, target: float = 70.0) -> DataFrame:
     """Availability (share of rows without a 5xx status) per instance and overall, against a target."""
-    log = request_log(spark, tables_dir)
-    agg = log.rollup("instance").agg(
+    per = request_log(spark, tables_dir).groupBy("instance").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(V.is_server_error()).alias("server_errors"))
+    overall = per.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "server_errors")])
+    agg = per.unionByName(overall.withColumn("instance", F.lit(None).cast("string")))
     avail = F.when(F.col("total") == 0, F.lit(100.0)).otherwise(
-        F.round(100.0 * (F.col("total") - F.col("server_errors")) / F.col("total"), 2))
+        F.round(F.try_divide(100.0 * (F.col("total") - F.col("server_errors")), "total"), 2))
     return agg.select("instance", "total", "server_errors", avail.alias("availability"),
                       (avail >= F.lit(float(target))).alias("pass"))
 
@@ -321,8 +323,9 @@ SELECT client_id, max(rn) AS requests, arg_max(rej, rn) AS rejected FROM walk GR
 # Scraped metrics
 
 
-SAMPLE_LINE = r"^([a-zA-Z_:][a-zA-Z0-9_:]*)(\{(.*)\})? +([^ ]+)$"
 LABEL_PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
+_PAIR = r'[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"'
+SAMPLE_LINE = rf"^([a-zA-Z_:][a-zA-Z0-9_:]*)(\{{((?:{_PAIR}(?:,{_PAIR})*,?)?)\}})? +([^ ]+)$"
 
 
 def parse_samples(lines: DataFrame) -> DataFrame:
@@ -384,7 +387,7 @@ def counter_increases(spark: SparkSession, tables_dir: str, metric: str = "http_
     A series holds one sample per scrape, so its window is bounded by the
     number of scrapes, not by the request volume.
     """
-    s = parse_samples(table(spark, tables_dir, "metric_scrapes")).filter(
+    s = parse_samples(table(use_utc(spark), tables_dir, "metric_scrapes")).filter(
         (F.col("name") == metric) & ~F.isnan("value"))
     s = s.withColumn("series", F.to_json(F.array_sort(F.map_entries("labels"))))
     w = Window.partitionBy("instance", "series").orderBy("scraped_at", "value")

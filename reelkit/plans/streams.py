@@ -90,7 +90,7 @@ SELECT * FROM latest WHERE ts >= (SELECT max(ts) FROM good) - CASE WHEN event_ty
 def upsert_current_ratings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge streamed rate events into the current-rating table (latest per user and movie wins)."""
     root = _root(spark, root, "current_ratings")
-    ST.upsert_ratings(spark, valid(spark, tables_dir), SS.envelopes(spark, tables_dir), root)
+    ST.upsert_ratings(spark, valid(spark, tables_dir), SS.envelopes(spark, tables_dir, dedupe=False), root)
     return ST.current_ratings_table(spark, root)
 
 

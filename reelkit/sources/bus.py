@@ -95,14 +95,15 @@ def decode(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Add ``event_type``, ``payload`` (UTF-8 text), ``doc`` (VARIANT) and ``is_json``.
 
     ``is_json`` is true only for a JSON object; empty, truncated and
-    non-object values keep a null or non-object ``doc``.
+    non-object values keep a null or non-object ``doc``.  A value that isn't
+    UTF-8 isn't JSON either; its ``payload`` has replacement characters.
     """
     src = distinct_messages(messages) if dedupe else messages
-    payload = F.decode(F.col("value"), "UTF-8")
+    text = F.col("value").cast("string")
     return (
         src.withColumn("event_type", event_type(F.col("topic")))
-        .withColumn("payload", payload)
-        .withColumn("doc", J.parse(F.col("payload")))
+        .withColumn("payload", F.make_valid_utf8(text))
+        .withColumn("doc", F.when(F.is_valid_utf8(text), J.parse(text)))
         .withColumn("is_json", J.is_object(F.col("doc")))
     )
 
@@ -245,13 +246,17 @@ def interactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def latest_responses(messages: DataFrame) -> DataFrame:
+def latest_responses(messages: DataFrame, listed: bool = False) -> DataFrame:
     """Per non-empty request_id, the response latest by arrival time, then offset.
 
+    With ``listed`` only responses with a list of movie ids are considered.
+
     ``max_by`` keeps this a hash aggregate with map-side combine, so a request
     id repeated many times never gathers its rows in one place.
     """
     r = responses(messages).filter(F.col("request_id").isNotNull() & (F.col("request_id") != ""))
+    if listed:
+        r = r.filter(F.col("movie_ids").isNotNull())
     order = F.struct("arrival", "offset", "partition", "topic")
     cols = [c for c in r.columns if c != "request_id"]
     return r.groupBy("request_id").agg(

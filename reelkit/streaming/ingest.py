@@ -17,6 +17,7 @@ from reelkit.sources import bus
 from reelkit.streaming.sources import run_until_caught_up
 
 FLUSH_ROWS = 1000
+_COUNTED = "topic string, event_type string"
 
 
 def validated(envelopes: DataFrame) -> DataFrame:
@@ -63,11 +64,9 @@ def ingest(spark: SparkSession, envelopes: DataFrame, root: str, every: str | No
 def ingest_counts_from(spark: SparkSession, root: str) -> DataFrame:
     """Valid and invalid message counts per schema type from the stored tables (zeros included)."""
     root = root.rstrip("/")
-    valid = spark.read.parquet(f"{root}/valid").groupBy("event_type").agg(F.count(F.lit(1)).alias("valid"))
-    try:
-        invalid = spark.read.parquet(f"{root}/quarantine").groupBy("event_type").agg(F.count(F.lit(1)).alias("invalid"))
-    except Exception:
-        invalid = spark.createDataFrame([], "event_type string, invalid bigint")
+    valid = spark.read.schema(_COUNTED).parquet(f"{root}/valid").groupBy("event_type").agg(F.count(F.lit(1)).alias("valid"))
+    quarantine = spark.read.schema(_COUNTED).parquet(f"{root}/quarantine")
+    invalid = quarantine.groupBy("event_type").agg(F.count(F.lit(1)).alias("invalid"))
     types = spark.createDataFrame([(t,) for t in bus.SCHEMA_TYPES], "event_type string")
     return types.join(valid, "event_type", "left").join(invalid, "event_type", "left").fillna(0, ["valid", "invalid"])
 

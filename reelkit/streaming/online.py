@@ -1,11 +1,14 @@
 """Streamed online evaluation and live service windows.
 
-``correlate_sessions`` joins the response stream to the watch stream on the
-request id with an event-time bound (a watch counts when it falls within
-``window_minutes`` after the response), so the join state is dropped once
-both watermarks pass the bound.  Matched pairs and the responses themselves
-are appended to tables; ``sessions_from`` then keeps the latest response per
-request id and its watched movies, the table the online metric jobs read.
+``correlate_sessions`` matches watches to the response whose request they name,
+if they fall within ``window_minutes`` after it.  Each micro-batch stores its
+responses and watches by day of event, then joins its responses to all stored
+watches and its watches to all stored responses, reading only the days that the
+window can touch.  A match is thus found whichever side arrives first and
+however late the other comes, and nothing is kept in memory between batches.  A
+batch that is replayed after a failure stores rows again, which ``sessions_from``
+absorbs: it keeps the latest response per request id and its distinct watched
+movies, the table the online metric jobs read.
 
 ``service_windows`` keeps request counts and server errors per endpoint in
 sliding five-minute windows every 30 seconds.  Every row counts however late
@@ -15,53 +18,77 @@ are appended with the batch id and the newest value per window is current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.functions.times import from_millis
 from reelkit.operators.service import is_server_error
 from reelkit.sources import bus
 from reelkit.streaming.sources import run_until_caught_up
 
-JOIN_DELAY = "1 day"
+_RESPONSES = "request_id string, topic string, partition int, offset long, arrival timestamp, model_version string, movie_ids array<long>, day string"
 
 
-def response_stream(envelopes: DataFrame) -> DataFrame:
+def response_rows(envelopes: DataFrame) -> DataFrame:
+    """Responses that can be matched, with the day they were served on."""
     r = bus.responses(envelopes, dedupe=False).filter(
         F.col("request_id").isNotNull() & (F.col("request_id") != "") & F.col("ts").isNotNull()
         & F.col("movie_ids").isNotNull())
-    return r.select("request_id", "topic", "partition", "offset", "arrival", "ts", "model_version", "movie_ids",
-                    F.timestamp_millis("ts").alias("r_time"))
+    r = r.select("request_id", "topic", "partition", "offset", "arrival", "ts", "model_version", "movie_ids",
+                 from_millis(F.col("ts")).alias("r_time"))
+    return r.withColumn("day", F.coalesce(_day(F.col("r_time")), F.lit("none")))
 
 
-def watch_stream(envelopes: DataFrame) -> DataFrame:
+def watch_rows(envelopes: DataFrame) -> DataFrame:
+    """Watches that name a request, with the day they happened on."""
     w = bus.interactions(envelopes, dedupe=False).filter(
         (F.col("interaction_type") == "movie_watched") & F.col("request_id").isNotNull() & (F.col("request_id") != ""))
     w = w.withColumn("w_time", F.try_to_timestamp(F.col("timestamp_text"))).filter(F.col("w_time").isNotNull())
-    return w.select(F.col("request_id").alias("w_request_id"), F.col("movie_id").alias("watched_id"), "w_time")
+    return w.select(F.col("request_id").alias("w_request_id"), F.col("movie_id").alias("watched_id"), "w_time",
+                    _day(F.col("w_time")).alias("day"))
+
+
+def _day(time: Column) -> Column:
+    return F.to_date(time).cast("string")
+
+
+def _on_days_of(table: DataFrame, rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The partitions of ``table`` for every day between ``first`` and ``last`` of any of ``rows``."""
+    days = rows.select(F.explode(F.sequence(F.to_date(first), F.to_date(last)).cast("array<string>")).alias("day")).distinct()
+    return table.filter(F.col("day").isin([row["day"] for row in days.collect()]))
 
 
 def correlate_sessions(spark: SparkSession, envelopes: DataFrame, root: str, window_minutes: int = 120):
-    """Run the correlation: ``root/responses`` and ``root/matches`` (response position, watched movie)."""
+    """Run the correlation: ``root/responses``, ``root/watches`` and ``root/matches`` (response position, movie)."""
     root = root.rstrip("/")
-    r = response_stream(envelopes).withWatermark("r_time", JOIN_DELAY)
-    w = watch_stream(envelopes).withWatermark("w_time", JOIN_DELAY)
-    bound = (F.col("w_time") >= F.col("r_time")) & (
-        F.col("w_time") <= F.col("r_time") + F.expr(f"INTERVAL {int(window_minutes)} MINUTES"))
-    pairs = r.join(w, (F.col("request_id") == F.col("w_request_id")) & bound).select(
-        "request_id", "topic", "partition", "offset", "watched_id")
-    q1 = run_until_caught_up(
-        r.drop("r_time").writeStream.format("parquet").option("path", f"{root}/responses")
-        .option("checkpointLocation", f"{root}/_checkpoints/responses"))
-    q2 = run_until_caught_up(
-        pairs.writeStream.format("parquet").option("path", f"{root}/matches")
-        .option("checkpointLocation", f"{root}/_checkpoints/matches"))
-    return [q1, q2]
+    window = F.expr(f"INTERVAL {int(window_minutes)} MINUTES")
+    r_time, w_time = F.col("r_time"), F.col("w_time")
+
+    def pairs(r: DataFrame, w: DataFrame) -> DataFrame:
+        same = (F.col("request_id") == F.col("w_request_id")) & w_time.between(r_time, r_time + window)
+        return r.drop("day").join(w.drop("day"), same).select("request_id", "topic", "partition", "offset", "watched_id")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        r, w = response_rows(batch).persist(), watch_rows(batch).persist()
+        r.write.mode("append").partitionBy("day").parquet(f"{root}/responses")
+        w.write.mode("append").partitionBy("day").parquet(f"{root}/watches")
+        session = batch.sparkSession
+        all_r = session.read.schema(r.schema).parquet(f"{root}/responses")
+        all_w = session.read.schema(w.schema).parquet(f"{root}/watches")
+        found = pairs(r, _on_days_of(all_w, r, r_time, r_time + window)).unionByName(
+            pairs(_on_days_of(all_r, w, w_time - window, w_time), w))
+        found.distinct().write.mode("append").parquet(f"{root}/matches")
+        r.unpersist()
+        w.unpersist()
+
+    writer = envelopes.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/_checkpoints/sessions")
+    return run_until_caught_up(writer)
 
 
 def sessions_from(spark: SparkSession, root: str) -> DataFrame:
     """One row per request id: its latest response, the distinct watched movies ascending and a hit flag."""
     root = root.rstrip("/")
-    resp = spark.read.parquet(f"{root}/responses")
+    resp = spark.read.schema(_RESPONSES).parquet(f"{root}/responses")
     latest = resp.groupBy("request_id").agg(F.max_by(
         F.struct("topic", "partition", "offset", "model_version", "movie_ids"),
         F.struct("arrival", "offset", "partition", "topic")).alias("r")).select("request_id", "r.*")

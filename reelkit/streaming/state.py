@@ -24,10 +24,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelkit.functions import json as J
 from reelkit.sources import bus
-from reelkit.streaming.sources import run_until_caught_up
+from reelkit.functions.times import from_millis
+from reelkit.streaming.sources import run_until_caught_up, stored
 
 TTL_MS = {"watch": 3_600_000, "rate": 86_400_000}
-STATE_DELAY = "1 day"
+# Longer than any lifetime, so that what is dropped as late has expired anyway.
+STATE_DELAY = "2 days"
 
 _OUT = "event_type string, user_id long, movie_id long, ts long, partition int, offset long, value double, expired boolean"
 _STATE = "ts long, partition int, offset long, value double"
@@ -57,8 +59,7 @@ def _keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         return
     best = state.get if state.exists else None
     for pdf in batches:
-        top = pdf.sort_values(["ts", "partition", "offset"]).iloc[-1]
-        cand = (int(top["ts"]), int(top["partition"]), int(top["offset"]), float(top["value"]))
+        cand = max(zip(*(pdf[c].tolist() for c in ("ts", "partition", "offset", "value"))))
         if best is None or cand[:3] > tuple(best[:3]):
             best = cand
     state.update(best)
@@ -72,7 +73,7 @@ def _keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 def latest_interactions(spark: SparkSession, envelopes: DataFrame, root: str):
     """Run the keyed-state query; each batch's changed keys are appended to ``root/state_log``."""
     root = root.rstrip("/")
-    events = interaction_events(envelopes).withColumn("event_time", F.timestamp_millis("ts")).withWatermark(
+    events = interaction_events(envelopes).withColumn("event_time", from_millis(F.col("ts"))).withWatermark(
         "event_time", STATE_DELAY)
     updates = events.groupBy("event_type", "user_id", "movie_id").applyInPandasWithState(
         _keep_latest, _OUT, _STATE, "Update", GroupStateTimeout.EventTimeTimeout)
@@ -114,9 +115,7 @@ def latest_per_pair(df: DataFrame) -> DataFrame:
 def upsert_ratings(spark: SparkSession, base: DataFrame, envelopes: DataFrame, root: str):
     """Write the base table once, then merge each streamed batch of rate events into the table."""
     root = root.rstrip("/")
-    try:
-        spark.read.parquet(f"{root}/base")
-    except Exception:
+    if stored(spark, f"{root}/base") is None:
         latest_per_pair(base.withColumn("source", F.lit("base"))).write.mode("errorifexists").parquet(f"{root}/base")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -132,9 +131,5 @@ def current_ratings_table(spark: SparkSession, root: str) -> DataFrame:
     """The current-rating table: latest row per (user, movie) over the base and every merged batch."""
     root = root.rstrip("/")
     base = spark.read.parquet(f"{root}/base")
-    try:
-        updates = spark.read.parquet(f"{root}/updates").drop("batch_id")
-        base = base.unionByName(updates)
-    except Exception:
-        pass
-    return latest_per_pair(base)
+    updates = stored(spark, f"{root}/updates")
+    return latest_per_pair(base if updates is None else base.unionByName(updates.drop("batch_id")))

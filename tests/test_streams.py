@@ -5,6 +5,7 @@ import pytest
 
 from reelkit.plans import streams as P
 from reelkit.streaming import ingest as IG
+from reelkit.streaming import online as ON
 from reelkit.streaming import sources as SS
 from reelkit.streaming import state as ST
 from tests.oracle import assert_same, duck
@@ -70,3 +71,22 @@ def test_upsert_over_batches_and_restart(spark, split_bus):
     ST.upsert_ratings(spark, valid(spark, path), _stream(spark, capture), root)
     ST.upsert_ratings(spark, valid(spark, path), _stream(spark, capture), root)
     assert_same(ST.current_ratings_table(spark, root), duck(path), P.UPSERT_CURRENT_RATINGS_SQL)
+
+
+def test_late_watches_and_restart(spark, split_bus):
+    path, capture = split_bus
+    root = tempfile.mkdtemp(prefix="sessions-")
+    for _ in range(2):
+        ON.correlate_sessions(spark, _stream(spark, capture), root)
+        found = ON.sessions_from(spark, root)
+        assert found.filter("size(watched) > 0").count() == 37
+        assert_same(found, duck(path), P.ONLINE_EVALUATION_STREAM_SQL)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_folder_of_part_files(spark, data_root, job, sql):
+    path = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("topic_messages", "request_log", "ratings"):
+        spark.read.parquet(f"{path}/{name}.parquet").repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    assert_same(job(spark, folder), duck(path), sql)
