@@ -77,7 +77,8 @@ def _texts_with(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _log_ratios(features: DataFrame, min_texts: int, min_ratio: float) -> dict[int, float]:
     """Smoothed log ratio of the share of toxic to the share of other texts that have each n-gram."""
     toxic, texts = features.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
-    counts = features.mapInPandas(_texts_with, "bucket int, t long, n long").groupBy("bucket").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
+    # The sample is bounded; few tasks make few partial tables to shuffle.
+    counts = features.coalesce(3).mapInPandas(_texts_with, "bucket int, t long, n long").groupBy("bucket").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
     ratio = F.log((F.col("t") + 1) / (toxic + 2)) - F.log((F.col("n") - F.col("t") + 1) / (texts - toxic + 2))
     kept = counts.filter(F.col("n") >= min_texts).select("bucket", ratio.alias("ratio")).filter(F.abs("ratio") >= min_ratio)
     return {row["bucket"]: row["ratio"] for row in kept.toLocalIterator()}  # one entry per bucket at most
