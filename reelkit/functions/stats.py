@@ -4,7 +4,7 @@ Spark SQL has no Student t, chi-square or Kolmogorov distribution
 functions.  Statistics are reduced on Spark; these vectorised pandas UDFs
 then turn the few aggregated rows (one per experiment arm or test) into
 p-values and quantiles.  The numerics are the standard ones: the regularised
-incomplete beta function by Lentz's continued fraction, the regularised
+incomplete beta function by its continued fraction, the regularised
 incomplete gamma function by series and continued fraction, and the
 asymptotic Kolmogorov series.
 """
@@ -12,38 +12,33 @@ asymptotic Kolmogorov series.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
+
+def _fraction(numerator: Callable[[int], float]) -> float:
+    """Value of 1 / (1 + n1 / (1 + n2 / (1 + ...))), from the inside out, ever deeper until it stays the same."""
+    before, depth = math.inf, 16
+    while depth <= 1 << 20:
+        value = 1.0
+        for k in range(depth, 0, -1):
+            value = 1.0 + numerator(k) / value
+        if abs(value - before) <= 1e-14 * abs(value):
             break
-    return h
+        before, depth = value, 2 * depth
+    return 1.0 / value
+
+
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    def numerator(k: int) -> float:
+        m = k // 2
+        top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+        return top * x / ((a + k - 1) * (a + k))
+
+    return _fraction(numerator)
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -54,8 +49,8 @@ def betainc(a: float, b: float, x: float) -> float:
         return 1.0
     lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+        return math.exp(lbt) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(lbt) * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_sf_two_sided(t: float, df: float) -> float:
@@ -86,34 +81,20 @@ def t_ppf(q: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
-def _gser(a: float, x: float) -> float:
-    ap, s, delta = a, 1.0 / a, 1.0 / a
-    for _ in range(1000):
-        ap += 1.0
-        delta *= x / ap
-        s += delta
-        if abs(delta) < abs(s) * _EPS:
-            break
-    return s * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gcf(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c, d = 1.0 / _TINY, 1.0 / b
-    h = d
-    for i in range(1, 1000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def _gamma_lower(a: float, x: float) -> float:
+    """Regularised lower incomplete gamma: the Poisson-like terms x^(a+n) e^-x / gamma(a+n+1), summed."""
+    term, total, n = math.exp(a * math.log(x) - x - math.lgamma(a + 1)), 0.0, 0
+    while term > 1e-17 * total:
+        total += term
+        n += 1
+        term *= x / (a + n)
+    return total
+
+
+def _gamma_upper(a: float, x: float) -> float:
+    """Regularised upper incomplete gamma, by its continued fraction in 1/x."""
+    scale = math.exp((a - 1) * math.log(x) - x - math.lgamma(a))
+    return scale * _fraction(lambda k: ((k + 1) // 2 - a if k % 2 else k // 2) / x)
 
 
 def chi2_sf(x: float, df: float) -> float:
@@ -124,8 +105,8 @@ def chi2_sf(x: float, df: float) -> float:
         return 1.0
     a, xx = df / 2.0, x / 2.0
     if xx < a + 1.0:
-        return 1.0 - _gser(a, xx)
-    return _gcf(a, xx)
+        return 1.0 - _gamma_lower(a, xx)
+    return _gamma_upper(a, xx)
 
 
 def kolmogorov_sf(z: float) -> float:

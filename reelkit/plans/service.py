@@ -36,6 +36,17 @@ REQUEST_COUNTS_SQL = """SELECT method, endpoint, status, count(*) AS requests FR
 WHERE endpoint <> '/metrics' GROUP BY ROLLUP (method, endpoint, status)"""
 
 
+def recommendation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommendation requests by status, model and whether the answer came from the cache."""
+    asked = request_log(spark, tables_dir).filter(F.col("endpoint") == "/recommend/{user_id}")
+    model, cached = F.coalesce("model", F.lit("unknown")), F.coalesce("cached", F.lit(False))
+    return asked.groupBy("status", model.alias("model"), cached.alias("cached")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+RECOMMENDATION_COUNTS_SQL = """SELECT status, coalesce(model, 'unknown') AS model, coalesce(cached, false) AS cached, count(*) AS requests
+FROM request_log WHERE endpoint = '/recommend/{user_id}' GROUP BY ALL"""
+
+
 def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative latency histogram per endpoint at the fixed bounds, with percent of the endpoint's rows."""
     cum = V.cumulative_counts(request_log(spark, tables_dir), ["endpoint"])

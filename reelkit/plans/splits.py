@@ -103,3 +103,10 @@ def sample_eval_users(spark: SparkSession, tables_dir: str, n: int = 100, cut: s
 SAMPLE_EVAL_USERS_SQL = f"""WITH {Q.VALID_RATINGS}
 SELECT user_id, count(*) AS relevant FROM valid WHERE "timestamp" >= 973036800 AND rating >= 4
 GROUP BY user_id ORDER BY user_id LIMIT 100"""
+
+
+def random_eval_users(spark: SparkSession, tables_dir: str, n: int = 500, seed: int = 42) -> DataFrame:
+    """Draw n of the users with a rating in the last 15%, by a seeded hash of their id, with their count of such ratings."""
+    test = S.split_by_time_fraction(valid(spark, tables_dir)).filter("split = 'test'")
+    counted = test.groupBy("user_id").agg(F.count(F.lit(1)).alias("test_ratings"))
+    return top_n(counted, [F.xxhash64(F.lit(seed), "user_id"), F.col("user_id")], n).select("user_id", "test_ratings")

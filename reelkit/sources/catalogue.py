@@ -1,6 +1,6 @@
-"""Parsing the catalogue and user files.
+"""Parsing the catalogue, user and rating files.
 
-Both files are Latin-1 text with ``::``-separated fields, one record per
+The files are Latin-1 text with ``::``-separated fields, one record per
 line.  Here each line is a row (``line_no`` is its 1-based position in the
 file; user data may span several files).  Lines are decoded so accents
 survive, trimmed at both ends (CR included) and split; malformed lines are
@@ -55,7 +55,7 @@ def decode_line(line: Column) -> Column:
     return strip_text(F.decode(line, "ISO-8859-1"))
 
 
-def _split_fields(df: DataFrame) -> DataFrame:
+def split_fields(df: DataFrame) -> DataFrame:
     return df.withColumn("text", decode_line(F.col("line"))).withColumn(
         "fields", F.split(F.col("text"), "::", -1)
     )
@@ -66,7 +66,7 @@ def parse_catalogue(movie_lines: DataFrame) -> DataFrame:
 
     ``reason`` is null for a good line.
     """
-    d = _split_fields(movie_lines).filter(F.col("text") != "")
+    d = split_fields(movie_lines).filter(F.col("text") != "")
     mid = F.element_at("fields", 1).try_cast("bigint")
     reason = (
         F.when(F.size("fields") != 3, F.concat(F.lit("expected 3 fields, found "), F.size("fields").cast("string")))
@@ -124,8 +124,27 @@ def occupation_name(code: Column) -> Column:
     return F.when(ok, F.element_at(names, (code + 1).cast("int"))).otherwise(F.lit("unknown"))
 
 
+def parse_rating_lines(rating_lines: DataFrame) -> DataFrame:
+    """Every non-blank line with its four typed fields; ``reason`` is null for a good line."""
+    d = split_fields(rating_lines).filter(F.col("text") != "")
+    user, movie, stamp = (F.get("fields", F.lit(i)).try_cast("bigint") for i in (0, 1, 3))
+    rating = F.get("fields", F.lit(2))
+    decimal = F.when(rating.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), rating.try_cast("double"))
+    reason = (
+        F.when(F.size("fields") != 4, F.concat(F.lit("expected 4 fields, found "), F.size("fields").cast("string")))
+        .when(user.isNull(), F.lit("user id is not an integer"))
+        .when(movie.isNull(), F.lit("movie id is not an integer"))
+        .when(decimal.isNull(), F.lit("rating is not a number"))
+        .when(stamp.isNull(), F.lit("timestamp is not an integer"))
+    )
+    return d.select(
+        "file", "line_no", "text", user.alias("user_id"), movie.alias("movie_id"), decimal.alias("rating"),
+        stamp.alias("timestamp"), reason.alias("reason"),
+    )
+
+
 def parse_user_lines(user_lines: DataFrame) -> DataFrame:
-    d = _split_fields(user_lines).filter(F.col("text") != "")
+    d = split_fields(user_lines).filter(F.col("text") != "")
     uid = F.element_at("fields", 1).try_cast("bigint")
     age = F.element_at("fields", 3).try_cast("int")
     occ = F.element_at("fields", 4).try_cast("int")

@@ -10,6 +10,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (S.request_counts, S.REQUEST_COUNTS_SQL),
+    (S.recommendation_counts, S.RECOMMENDATION_COUNTS_SQL),
     (S.latency_histogram, S.LATENCY_HISTOGRAM_SQL),
     (S.bucket_percentiles, S.BUCKET_PERCENTILES_SQL),
     (S.histogram_quantiles, S.HISTOGRAM_QUANTILES_SQL),
