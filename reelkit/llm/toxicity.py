@@ -108,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_texts: i
 
     scaled = F.udf(scale, VectorUDT())
 
-    # With up to four tasks the gradients of each step go straight to the driver, without a shuffle in between.
+    # Every step shuffles one gradient for each task: the sample is bounded, so few tasks do.
     rows = features.coalesce(4).select(F.col("toxic").cast("double").alias("label"), scaled("buckets").alias("features"))
     model = LogisticRegression(regParam=penalty, standardization=False, maxIter=100).fit(rows)
     weights = model.coefficients.toArray()
