@@ -37,14 +37,24 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+_PEM_CHARACTER = r"(?:[A-Za-z0-9+/]|\\/)"
+#: A private key from its first line to its last.  Without a last line it ends with the base64 text: long pieces,
+#: then a short one that has a line of its own or ends in "=".  Line breaks may be escaped, and lines quoted.
+_PEM = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-{1,4}+(?!-))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:(?:\\[rn]|[\s\"'>#])++(?:Proc-Type|DEK-Info):\x20?[^\s\\]++)*+"
+    rf"(?:(?:\\[rn]|[\s\"'>#+,])++{_PEM_CHARACTER}{{16,}}+={{0,2}}+)*+"
+    rf"(?:[\s\"'>#+,\\]++{_PEM_CHARACTER}++={{1,2}}+|[\x20\"'+,]*+(?:\r?\n|\\n)[\x20\t\"'>#]*+{_PEM_CHARACTER}++(?=[\x20\t\"',+]*+(?:[\r\n]|\\n|\z)))?+)"
+)
 #: Keys that are recognisable by their own form.
 TOKEN_RULES = (
-    Rule("pem", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("pem", _PEM),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 RULES = BASE_RULES + TOKEN_RULES
-RULES_VERSION = "1"
+RULES_VERSION = "1.1"
 
 LEDGER = "blob string, rules string, spans array<struct<start:int,rank:int,kind:string,end:int>>"
 
