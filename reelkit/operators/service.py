@@ -10,6 +10,9 @@ one.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,8 +151,9 @@ def admission_replay(log: DataFrame, key: str, limit: int, window_us: int = MINU
     rule is sequential, but a pause of a whole window clears the state, so
     each key's requests are cut into bursts at such pauses (found from
     global positions, not a per-key sort).  Bursts are numbered in one
-    global order and replayed ``bursts_per_task`` at a time with
-    ``applyInPandas``; only a single burst with no pause is never split.
+    global order and dealt to tasks ``bursts_per_task`` at a time.  Each
+    task goes through its requests in order and remembers only the last
+    ``limit`` admissions, so a burst may have any length.
     """
     reqs = log.select(F.col(key).alias("key"), F.unix_micros("ts").alias("t"))
     ranked = global_rank(reqs, [F.col("key"), F.col("t")], "pos")
@@ -159,24 +163,24 @@ def admission_replay(log: DataFrame, key: str, limit: int, window_us: int = MINU
     bursts = running_sum(flagged, [F.col("pos")], "new", "burst").select(
         "key", "t", "burst", F.floor(F.col("burst") / bursts_per_task).alias("task"))
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["burst", "t"])
-        requests: dict[str, int] = {}
-        rejected: dict[str, int] = {}
-        current, admitted, head = None, [], 0
-        for k, t, b in zip(pdf["key"].to_numpy(), pdf["t"].to_numpy(), pdf["burst"].to_numpy()):
-            if b != current:
-                current, admitted, head = b, [], 0
-            while head < len(admitted) and admitted[head] <= t - window_us:
-                head += 1
-            requests[k] = requests.get(k, 0) + 1
-            if len(admitted) - head < limit:
-                admitted.append(int(t))
-            else:
-                rejected[k] = rejected.get(k, 0) + 1
-        keys = list(requests)
-        return pd.DataFrame({"key": keys, "requests": [requests[k] for k in keys],
-                             "rejected": [rejected.get(k, 0) for k in keys]})
-
-    per_task = bursts.groupBy("task").applyInPandas(replay, "key string, requests long, rejected long")
-    return per_task.groupBy("key").agg(F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected"))
+    def replay(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, admitted = None, deque(maxlen=limit)
+        for pdf in frames:
+            counts: dict[str, list[int]] = {}
+            for k, t, b in zip(pdf["key"].to_numpy(), pdf["t"].to_numpy(), pdf["burst"].to_numpy()):
+                if b != current:
+                    current = b
+                    admitted.clear()
+                count = counts.setdefault(k, [0, 0])
+                count[0] += 1
+                # Room is left once the oldest of the last ``limit`` admissions is out of the window.
+                if limit > 0 and (len(admitted) < limit or admitted[0] <= t - window_us):
+                    admitted.append(int(t))
+                else:
+                    count[1] += 1
+            yield pd.DataFrame({"key": list(counts), "requests": [n for n, _ in counts.values()],
+                                "rejected": [n for _, n in counts.values()]})
+
+    in_order = bursts.repartition("task").sortWithinPartitions("burst", "t")
+    parts = in_order.mapInPandas(replay, "key string, requests long, rejected long")
+    return parts.groupBy("key").agg(F.sum("requests").alias("requests"), F.sum("rejected").alias("rejected"))

@@ -45,6 +45,19 @@ def test_admission_counts_only_admitted_requests(spark):
     assert got == {"c": (5, 2), "d": (1, 0)}
 
 
+def test_a_burst_without_end_is_replayed_in_pieces(spark):
+    # One request a second: of each minute the first two are admitted.
+    log = spark.range(90_000).select(F.lit("c").alias("client"), F.timestamp_seconds("id").alias("ts"))
+    most = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    try:
+        replayed = V.admission_replay(log, "client", 2)
+        assert [tuple(r) for r in replayed.collect()] == [("c", 90_000, 87_000)]
+        assert "FlatMapGroupsInPandas" not in replayed._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", most)
+
+
 def _log(spark, rows):
     return spark.createDataFrame(
         [(T0 + dt.timedelta(seconds=s), inst, float(ms)) for s, inst, ms in rows],
