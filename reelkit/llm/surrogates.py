@@ -34,13 +34,28 @@ NAMES = {
     "m": "Adam Bruno Carl Daniel Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Noah Oscar Paul Rafael Simon Tomas Victor".split(),
     "f": "Alma Bella Clara Diana Elena Flora Greta Helena Irene Julia Karla Laura Maria Nora Olivia Paula Rosa Sofia Teresa Vera".split(),
 }
+_GAP = r"(?:\x20?/\x20?|[\x20\xa0\u202f.-])?"
+#: Numbers with a country code, then national ones.  Groups may have any length; the number of digits decides, so that
+#: of two numbers in a row each is taken whole where a country has one length.  Dates aren't numbers.
+_PHONE = "(?=[+(0-9])(?:" + "|".join((
+    rf"(?<!\w)(?:\+|00){_GAP}(?:3[34](?:{_GAP}\(0\))?(?:{_GAP}\d){{9}}|44(?:{_GAP}\(0\))?(?:{_GAP}\d){{10}}|1{_GAP}(?:\(\d{{3}}\)|\d{{3}})(?:{_GAP}\d){{7}})(?!\d)",
+    rf"(?<!\w)(?:\+|00){_GAP}[1-9]\d{{0,2}}(?:{_GAP}\(\d{{1,5}}\))?(?:{_GAP}\d){{6,13}}(?!\d)",
+    r"(?<![\w.])(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}(?![\w-])",
+    r"(?<!\w)(?<!\d[.,/-])(?!(?:\d\d[\x20./-])?\d\d[\x20./-](?:19|20)\d\d(?!\d))(?:" + "|".join((
+        rf"0[1-9](?:{_GAP}\d\d){{4}}(?!{_GAP}\d)|0[1-9](?:\x20\d\d){{4}}(?!\d)",
+        rf"\(0[1-9]\d{{0,4}}\){_GAP}\d(?:{_GAP}\d){{4,8}}(?!\d)",
+        rf"0[1-9](?:{_GAP}\d){{7,10}}(?!\d)",
+        r"[6-9]\d\d[\x20-](?!000\x20000)(?:\d{3}[\x20-]\d{3}|\d\d[\x20-]\d\d[\x20-]\d\d)(?!\d)|[67]\d{8}(?!\d)",
+        r"[89]\d[\x20-]\d{3}[\x20-]\d\d[\x20-]\d\d(?!\d)",
+    )) + ")",
+)) + ")"
 _PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "name": rf"(?<!\w)(?:{'|'.join(TITLES)})\.?\x20(?:[^\W\d_a-z][^\W\d_]+)(?:\x20[^\W\d_a-z][^\W\d_]+)?",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<![\w.-])\d{4}(?:[\x20-]?\d{4}){2}[\x20-]?\d{1,7}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}(?![\w-])|(?<!\w)\+\d{1,3}\x20?\d{2,4}\x20?\d{4,8}(?!\w)",
+    "phone": _PHONE,
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 _ALPHABETS = [(ord(first), ord(last) - ord(first) + 1) for first, last in ("09", "az", "AZ", "αω", "ΑΡ", "ая", "АЯ", "ぁん", "ァン", "一龥", "가힣")]
@@ -108,7 +123,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         drawn = _same_shape("".join(last).casefold() if last else first.casefold(), stream).capitalize()
         known = NAMES[gender or "mf"[stream.below(2)]][given]
         return f"{title} {known} {drawn}" if last and first.isascii() else f"{title} {_same_shape(first.casefold(), stream).capitalize()}{' ' + drawn if last else ''}"
-    fixed = 2 if kind == "account" else len(re.match(r"\+\d{0,2}", entity)[0]) if entity[0] == "+" else 0
+    fixed = 2 if kind == "account" else len(re.match(r"\+\d{0,2}|00\d\d|0?", entity)[0]) if kind == "phone" else 0
     drawn = entity[:fixed] + _same_shape(entity[fixed:], stream)
     if kind == "card" and _luhn(entity) == 0:
         drawn = next(d for d in (drawn[:-1] + str(i) for i in range(10)) if _luhn(d) == 0)
