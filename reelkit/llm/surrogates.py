@@ -1,11 +1,13 @@
 """Personal data replaced by surrogates of the same form.
 
 ``detect`` finds e-mail addresses, phone, card and account numbers, IP
-addresses and names after a form of address.  ``pseudonymise`` gives every
+addresses and names after a form of address; ``mentions`` adds what else the
+text calls these people: full, first or last name.  ``pseudonymise`` gives every
 entity of the corpus a surrogate drawn by a keyed hash: digits stay digits,
 letters keep their case and script, separators and lengths stay, numbers that
 pass the Luhn check still do, and first names are replaced by names of the same
-gender.  An entity has the same surrogate wherever it occurs, whatever its case
+gender.  First and last name have surrogates of their own, the first name one
+for each last name it goes with.  An entity has the same surrogate wherever it occurs, whatever its case
 or spacing, so references to one person still agree.
 
 Different entities must not share a surrogate, and none may be the real value
@@ -20,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -58,6 +61,7 @@ _PATTERNS = {
     "phone": _PHONE,
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+_WORD = re.compile(r"[^\W\d_]{2,}")
 _ALPHABETS = [(ord(first), ord(last) - ord(first) + 1) for first, last in ("09", "az", "AZ", "αω", "ΑΡ", "ая", "АЯ", "ぁん", "ァン", "一龥", "가힣")]
 
 
@@ -66,10 +70,59 @@ def detect(text: str) -> Iterator[tuple[str, int, int]]:
     return ((m.lastgroup, m.start(), m.end()) for m in _ENTITY.finditer(text))
 
 
+def mentions(text: str) -> Iterator[tuple[str, str, int, int]]:
+    """Kind, value, start and end of every part of the text to replace, from left to right.
+
+    A full name has two parts: a "name", which is the first name and has the
+    form of address and the full name as its value, and a "surname".  A name
+    that the text uses more often as an ordinary word, in lower case, is only
+    replaced within a full name.
+    """
+    found = [*detect(text)]
+    people: dict[tuple[str, str], str] = {}
+    alone = set()
+    for title, *names in (text[start:end].split(" ") for kind, start, end in found if kind == "name"):
+        folded = tuple(name.casefold() for name in names)
+        if len(names) == 1:
+            alone.update(folded)
+        elif folded not in people or not TITLES[people[folded].partition(" ")[0].rstrip(".")]:  # a later title may tell the gender
+            people[folded] = " ".join([title, *names])
+    firsts = {first: value for (first, _), value in reversed(people.items())}
+    surnames = {last for _, last in people} | (alone - firsts.keys())
+    usual = Counter(_WORD.findall(text)) if surnames else Counter()
+
+    def named(start: int, end: int, addressed: bool) -> Iterator[tuple[str, str, int, int]]:
+        words = [m for m in _WORD.finditer(text, start, end) if addressed or not m[0][0].islower()]
+        last_of = None
+        for word, after in zip(words, [*words[1:], None]):
+            name = word[0].casefold()
+            person = people.get((name, after[0].casefold())) if after and text[word.end() : after.start()].isspace() else None
+            common = not addressed and usual[word[0].lower()] > usual[word[0]]
+            if last_of is word:
+                yield "surname", word[0], *word.span()
+            elif person:
+                last_of = after
+                yield "name", person, *word.span()
+            elif name in surnames and not common:
+                yield "surname", word[0], *word.span()
+            elif name in firsts and not common:
+                yield "name", firsts[name], *word.span()
+
+    at = 0
+    for kind, start, end in [*found, ("", len(text), len(text))]:
+        if surnames:
+            yield from named(at, start, False)
+        if kind == "name":
+            yield from named(text.index(" ", start) + 1, end, True)
+        elif kind:
+            yield kind, text[start:end], start, end
+        at = end
+
+
 def canonical(kind: str, value: str) -> str:
     """The form in which two mentions of one entity are equal."""
-    if kind == "email":
-        return value.lower()
+    if kind in ("email", "surname"):
+        return value.casefold() if kind == "surname" else value.lower()
     if kind == "name":
         return " ".join(value.partition(" ")[2].casefold().split())
     return value if kind == "ip" else re.sub(r"[^\w+]", "", value)
@@ -106,7 +159,10 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of one mention; mentions with one canonical form get the same but for case and separators."""
+    """The replacement of one mention; mentions with one canonical form get the same but for case and separators.
+
+    Of a "name" only the first name is replaced.
+    """
     entity = canonical(kind, value)
     stream = _Stream(key, kind, entity, attempt)
     if kind == "ip":
@@ -115,14 +171,16 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         local, _, domain = entity.partition("@")
         host, _, end = domain.rpartition(".")
         return f"{_same_shape(local, stream)}@{_same_shape(host, stream)}.{end}"
+    if kind == "surname":
+        return _same_shape(entity, stream).capitalize()
     if kind == "name":
-        title, _, name = value.partition(" ")
-        first, *last = name.split(" ")
+        title, first, last = value.split(" ")
+        if not first.isascii():
+            return f"{title} {_same_shape(first.casefold(), stream).capitalize()} {last}"
         gender = next((g for g, names in NAMES.items() if first.capitalize() in names), TITLES[title.rstrip(".")])
-        given = stream.below(20)
-        drawn = _same_shape("".join(last).casefold() if last else first.casefold(), stream).capitalize()
-        known = NAMES[gender or "mf"[stream.below(2)]][given]
-        return f"{title} {known} {drawn}" if last and first.isascii() else f"{title} {_same_shape(first.casefold(), stream).capitalize()}{' ' + drawn if last else ''}"
+        names = NAMES[gender or "mf"[stream.below(2)]]
+        # Double names where a last name has more first names than there are to choose from.
+        return f"{title} {'-'.join(names[stream.below(len(names))] for _ in range(1 + attempt // 2))} {last}"
     fixed = 2 if kind == "account" else len(re.match(r"\+\d{0,2}|00\d\d|0?", entity)[0]) if kind == "phone" else 0
     drawn = entity[:fixed] + _same_shape(entity[fixed:], stream)
     if kind == "card" and _luhn(entity) == 0:
@@ -133,17 +191,22 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
 
 def replaced(text: str, key: bytes, attempts: dict[str, int]) -> tuple[str, int]:
     """The text with surrogates, and how many mentions it had; ``attempts`` is by kind and canonical form."""
-    out, at, n = [], 0, 0
-    for kind, start, end in detect(text):
-        value = text[start:end]
-        out += [text[at:start], surrogate(kind, value, key, attempts.get(f"{kind}:{canonical(kind, value)}", 0))]
-        at, n = end, n + 1
+    out, at, n, full = [], 0, 0, False
+    for kind, value, start, end in mentions(text):
+        new = surrogate(kind, value, key, attempts.get(f"{kind}:{canonical(kind, value)}", 0))
+        if kind == "name":
+            new = new.split(" ")[1]
+        if kind in ("name", "surname") and text[start:end].isupper():
+            new = new.upper()
+        n += not (full and kind == "surname" and text[at:start].isspace())  # a full name is one mention
+        out += [text[at:start], new]
+        at, full = end, kind == "name"
     return "".join([*out, text[at:]]), n
 
 
 def _mentions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        found = [(doc_id, kind, canonical(kind, text[a:b]), text[a:b]) for doc_id, text in zip(frame["doc_id"], frame["text"]) if text for kind, a, b in detect(text)]
+        found = [(doc_id, kind, canonical(kind, value), value) for doc_id, text in zip(frame["doc_id"], frame["text"]) if text for kind, value, _, _ in mentions(text)]
         yield pd.DataFrame(found, columns=["doc_id", "kind", "entity", "value"]).drop_duplicates(["doc_id", "kind", "entity"])
 
 
@@ -165,6 +228,8 @@ def redrawn(entities: DataFrame, key: bytes, rounds: int = 50) -> DataFrame:
         first = current.groupBy("kind", "drawn").agg(F.min(F.struct("attempt", "entity")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
         twice = current.join(first, ["kind", "drawn"]).filter(F.struct("attempt", "entity") != F.col("first")).select("kind", "entity")
         real = current.select("kind", F.col("drawn").alias("entity"), F.col("entity").alias("of")).join(entities.select("kind", "entity"), ["kind", "entity"])
+        # Where last names differ from all real ones, a first name may be that of another person.
+        real = real.filter((F.col("kind") != "name") | (F.col("entity") == F.col("of")))
         clashes = settled(twice.unionByName(real.select("kind", F.col("of").alias("entity"))).distinct(), "surrogate-clashes")
         if clashes.isEmpty():
             return current.filter("attempt > 0").select("kind", "entity", "attempt")
@@ -179,10 +244,10 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     Null text stays null.  Other columns stay as they are; one called
     ``n_entities`` is replaced.
     """
-    mentions = settled(docs.select("doc_id", "text").mapInPandas(_mentions, "doc_id long, kind string, entity string, value string"), "mentions")
-    entities = settled(mentions.groupBy("kind", "entity").agg(F.min("value").alias("value")), "entities")
+    found = settled(docs.select("doc_id", "text").mapInPandas(_mentions, "doc_id long, kind string, entity string, value string"), "mentions")
+    entities = settled(found.groupBy("kind", "entity").agg(F.min("value").alias("value")), "entities")
     attempts = (
-        mentions.join(redrawn(entities, key), ["kind", "entity"])
+        found.join(redrawn(entities, key), ["kind", "entity"])
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.collect_set(F.struct(F.concat_ws(":", "kind", "entity").alias("entity"), "attempt")).alias("_attempts"))
     )
