@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm import bpe, context_mixing, mixing, quality, secret_scan, simhash, surrogates, topk, toxicity, warc
-from reelkit.llm.storage import body, scratch_path, settled
+from reelkit.llm.storage import scratch_path, settled
 from reelkit.session import use_utc
 from reelkit.sources.tables import table
 
@@ -44,7 +44,7 @@ def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its mixing cell, sampling probability and whether it is drawn."""
     docs = table(spark, tables_dir, "documents").select(
-        "doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), mixing.tokens(body()).alias("tokens")
+        "doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), mixing.tokens(spark, F.col("text")).alias("tokens")
     )
     docs = settled(docs, "document-tokens")
     return mixing.sample(docs, mixing.calibrate(docs))

@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.llm import bpe
 from reelkit.llm.storage import settled
 
 #: The first topic whose pattern occurs in the text is the document's topic.
@@ -35,9 +36,13 @@ def topic(text: Column, patterns: Mapping[str, str] = TOPICS, other: str = "gene
     return F.coalesce(*[F.when(F.regexp_like(text, F.lit(p)), F.lit(name)) for name, p in patterns.items()], F.lit(other))
 
 
-def tokens(text: Column) -> Column:
-    """An estimate of the tokens in a text: four characters each, and one for the end."""
-    return F.floor(F.char_length(text) / 4) + 1
+def tokens(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
+    """The number of tokens that the ``tokenizer`` file, by default that of ``bpe``, makes of a text.
+
+    Scripts and languages differ too much in characters per token to tell it
+    from the length.
+    """
+    return F.floor(F.octet_length(bpe.encoder(spark, tokenizer or bpe.default_path())(text)) / 4).cast("long")
 
 
 def flattened(cells: DataFrame, column: str, power: float) -> DataFrame:
