@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm import bpe, context_mixing, mixing, quality, secret_scan, simhash, surrogates, topk, toxicity, warc
-from reelkit.llm.storage import scratch_path, settled
+from reelkit.llm import alignment, bpe, context_mixing, mixing, periodic, quality, secret_scan, simhash, surrogates, topk, toxicity, warc
+from reelkit.llm.storage import body, scratch_path, settled
 from reelkit.session import use_utc
 from reelkit.sources.tables import table
 
@@ -116,3 +116,47 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: bytes = b
     Use a secret ``key`` of your own where the originals must stay unknown.
     """
     return surrogates.pseudonymise(table(spark, tables_dir, "documents"), key)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, ranks: str | None = None, model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups.
+
+    ``n_best`` and ``count_sum`` compare the document's links with those of all
+    documents.  The files default to those of ``alignment.default_paths``.
+    """
+    docs = table(spark, tables_dir, "documents")
+    defaults = (None, None) if ranks and model else alignment.default_paths()
+    both = alignment.Alignment(docs, ranks or defaults[0], model or defaults[1])
+    aligned = alignment.distinct_texts(docs).select("digest", "copies", both.align(F.col("text")).alias("own")).select("digest", "copies", "own.*")
+    digests = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = settled(aligned.withColumn("groups_sha256", digests).drop("groups"), "aligned-texts")
+    measured = both.measure(aligned, both.pair_counts(aligned)).select(
+        "digest", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+    return docs.select("doc_id", F.sha2(body(), 256).alias("digest")).join(settled(measured, "measured-texts"), "digest").drop("digest")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the one with the most repetitions, and digests.
+
+    ``runs_sha256`` is over all runs, ``collapsed_sha256`` over the text that
+    is left when each run keeps only its first period.
+    """
+    found = docs.select("doc_id", periodic.runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Fractions are compared by cross-multiplication; of equal ones the first stays.
+    strongest = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))),
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("top.start").alias("start"),
+        F.col("top.length").alias("length"),
+        F.col("top.period").alias("period"),
+        F.floor(F.col("top.length") * 1000 / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
