@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm import alignment, bpe, context_mixing, mixing, periodic, quality, secret_scan, simhash, surrogates, topk, toxicity, warc
+from reelkit.llm import alignment, bpe, context_mixing, mixing, periodic, quality, secret_scan, simhash, substrings, surrogates, topk, toxicity, warc
 from reelkit.llm.storage import body, scratch_path, settled
 from reelkit.session import use_utc
 from reelkit.sources.tables import table
@@ -160,3 +160,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def deduplicated_passages(spark: SparkSession, tables_dir: str, length: int = 400) -> DataFrame:
+    """Every document without the passages that occur again anywhere: bytes before, bytes removed, gaps and a digest of the rest."""
+    kept = substrings.without_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), length)
+    return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
