@@ -178,7 +178,7 @@ def _sorted_out(tuples: DataFrame, width: int) -> DataFrame:
     return tuples.repartition("core").sortWithinPartitions("core", "right").mapInPandas(stream, "core binary, context long, bits long")
 
 
-def _halved(rows: DataFrame, width: int) -> DataFrame:
+def _halved(parts: DataFrame, width: int) -> DataFrame:
     """The same windows in cells of half the ``width``, which have longer cores."""
     half = width // 2
 
@@ -189,12 +189,12 @@ def _halved(rows: DataFrame, width: int) -> DataFrame:
         return F.unhex(F.md5(F.concat(F.lit(side).cast("binary"), F.col("core"), extra)))
 
     n_left = F.octet_length("left")
-    near = rows.filter(F.octet_length("right") >= half).select(
-        "id", "at", named("r", piece("right", 1, half)).alias("core"),
+    near = parts.filter(F.octet_length("right") >= half).select(
+        "whole", "place", "n", named("r", piece("right", 1, half)).alias("core"),
         piece("left", F.greatest(F.lit(1), n_left - half + 2), half - 1).alias("left"), piece("right", half + 1, half - 1).alias("right"),
     )
-    far = rows.filter(n_left >= half).select(
-        "id", (F.col("at") - half).alias("at"), named("l", piece("left", n_left - half + 1, half)).alias("core"),
+    far = parts.filter(n_left >= half).select(
+        "whole", (F.col("place") - half).alias("place"), "n", named("l", piece("left", n_left - half + 1, half)).alias("core"),
         F.substring(F.col("left"), F.lit(1), n_left - half).alias("left"), piece("right", 1, half - 1).alias("right"),
     )
     return near.unionByName(far)
@@ -206,24 +206,28 @@ def repeated(rows: DataFrame, crowd: int = 200) -> DataFrame:
     Cores with more than ``crowd`` different surroundings are cut into smaller
     cells; those of one window have no surroundings.
     """
+    rows = rows.withColumn("context", F.xxhash64("left", "right"))
+    tuples = settled(rows.groupBy("core", "context", "left", "right").agg(F.count(F.lit(1)).alias("n")), "suffix-tuples")
+    # Copies are searched once: a part is a tuple, or what is left of it after halving, with the place of its core in the tuple.
+    parts = tuples.select(F.struct("core", "context").alias("whole"), F.lit(0).alias("place"), "*")
     width, found = _CELL, []
     while True:
-        rows = rows.withColumn("context", F.xxhash64("left", "right"))
-        tuples = settled(rows.groupBy("core", "context", "left", "right").agg(F.count(F.lit(1)).alias("n")), "suffix-tuples")
         sizes = tuples.groupBy("core").agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("copies")).filter("copies > 1")
         sizes = settled(sizes, "repeated-cores")
         few = tuples.join(sizes.filter(F.col("members") <= crowd).select("core"), "core")
         bits = settled(_sorted_out(few, width), "repeated-windows")
-        found.append(rows.select("id", "at", "core", "context").join(bits, ["core", "context"]).select("id", "at", "bits"))
+        found.append(parts.select("whole", "place", "core", "context").join(bits, ["core", "context"]).select("whole", "place", "bits"))
         crowded = sizes.filter(F.col("members") > crowd).select("core")
         if width == 1 or crowded.isEmpty():
             break
-        rows = settled(_halved(rows.join(crowded, "core"), width), "halved-cells")
+        parts = settled(_halved(parts.join(crowded, "core"), width).withColumn("context", F.xxhash64("left", "right")), "halved-tuples")
+        tuples = settled(parts.groupBy("core", "context", "left", "right").agg(F.sum("n").alias("n")), "suffix-tuples")
         width //= 2
-    out = found[0]
+    windows = found[0]
     for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+        windows = windows.unionByName(more)
+    windows = windows.select("whole.core", "whole.context", "place", "bits")
+    return rows.select("id", "at", "core", "context").join(windows, ["core", "context"]).select("id", (F.col("at") + F.col("place")).alias("at"), "bits")
 
 
 def _cut(text: str | None, places: list | None, length: int) -> tuple[bytes, int]:
