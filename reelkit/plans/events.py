@@ -20,6 +20,7 @@ from reelkit.plans.tables import top_n
 from reelkit.session import output_dir, use_utc
 from reelkit.sources import bus
 from reelkit.sources.tables import table
+from reelkit.streaming.sources import stored
 
 INTERACTION_USER_MAX = 6040
 REQUEST_MODELS = ["als", "collaborative", "popularity", "content", "hybrid", "neural"]
@@ -206,25 +207,37 @@ SELECT CAST(row_number() OVER (ORDER BY ts DESC, event_type, "partition", "offse
 ORDER BY ts DESC, event_type, "partition", "offset" LIMIT 100"""
 
 
+def read_archive(spark: SparkSession, archive: str, as_of: str, retention_years: int = 3) -> DataFrame | None:
+    """The archived messages that are still kept at ``as_of``; None if there is no archive yet.
+
+    Days past their time are pruned by partition and can be deleted by the
+    storage's own lifecycle rule.
+    """
+    kept = F.col("archive_day") >= F.add_months(F.to_date(F.lit(as_of)), -12 * retention_years)
+    archived = stored(spark, archive)
+    return None if archived is None else archived.withColumn("archive_day", F.to_date("archive_day")).filter(kept)
+
+
 def archive_events(spark: SparkSession, tables_dir: str, as_of: str = "2024-02-15", keep_days: int = 30,
-                   retention_years: int = 3) -> DataFrame:
-    """Archive messages that arrived over ``keep_days`` before ``as_of`` into daily Snappy Parquet.
+                   retention_years: int = 3, archive: str | None = None) -> DataFrame:
+    """Add messages that arrived over ``keep_days`` before ``as_of`` to one archive of daily Snappy Parquet.
 
-    Partitions older than ``retention_years`` before ``as_of`` are not kept.
-    Malformed values are archived as they are.
+    ``archive`` is the archive's folder, by default a new one.  A message
+    that is already there isn't written again, so the job can be repeated.
+    Malformed values are archived as they are.  Returns the whole archive
+    without days older than ``retention_years``.
     """
     use_utc(spark)
-    t = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc)
-    horizon = t - dt.timedelta(days=keep_days)
-    oldest = (t.replace(year=t.year - retention_years)).date()
-    src = bus.distinct_messages(messages(spark, tables_dir))
-    old = src.filter(F.col("timestamp") < F.lit(horizon)).withColumn("event_type", bus.event_type(F.col("topic"))).withColumn(
-        "archive_day", F.to_date("timestamp")
-    ).filter(F.col("archive_day") >= F.lit(oldest))
-    out = output_dir(spark, "event_archive")
-    old.write.mode("error").option("compression", "snappy").partitionBy("archive_day").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select(*bus.POSITION, "event_type", F.col("archive_day").cast("date"))
+    archive = archive or output_dir(spark, "event_archive")
+    horizon = F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(keep_days))
+    oldest = F.add_months(F.to_date(F.lit(as_of)), -12 * retention_years)
+    due = bus.distinct_messages(messages(spark, tables_dir)).filter(F.col("timestamp") < horizon).withColumns(
+        {"event_type": bus.event_type(F.col("topic")), "archive_day": F.to_date("timestamp")}).filter(F.col("archive_day") >= oldest)
+    before = read_archive(spark, archive, as_of, retention_years)
+    if before is not None:
+        due = due.join(before.select("archive_day", *bus.POSITION), ["archive_day", *bus.POSITION], "left_anti")
+    due.write.mode("append").option("compression", "snappy").partitionBy("archive_day").parquet(archive)
+    return read_archive(spark, archive, as_of, retention_years).select(*bus.POSITION, "event_type", "archive_day")
 
 
 ARCHIVE_EVENTS_SQL = """SELECT DISTINCT topic, "partition", "offset", regexp_extract(topic, '[^.]*$') AS event_type,

@@ -34,6 +34,17 @@ def _ingested(spark: SparkSession, tables_dir: str, root: str | None) -> str:
     return root
 
 
+def read_event_stream(spark: SparkSession, tables_dir: str, prefix: str = "recsys", root: str | None = None) -> DataFrame:
+    """All messages of the event topics under ``prefix``, read as a stream from the first one and stored as they are.
+
+    ``sources.subscribe`` gives the same columns from a live broker.
+    """
+    root = _root(spark, root, "event_messages")
+    writer = SS.captured(spark, tables_dir, prefix).writeStream.format("parquet")
+    SS.run_until_caught_up(writer.option("path", f"{root}/messages").option("checkpointLocation", f"{root}/checkpoint"))
+    return spark.read.schema(SS.ENVELOPE_SCHEMA).parquet(f"{root}/messages")
+
+
 def ingest_event_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the bus into per-type snapshots and a quarantine; valid and invalid counts per schema type."""
     return IG.ingest_counts_from(spark, _ingested(spark, tables_dir, root))

@@ -97,13 +97,17 @@ def decode(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     ``is_json`` is true only for a JSON object; empty, truncated and
     non-object values keep a null or non-object ``doc``.  A value that isn't
     UTF-8 isn't JSON either; its ``payload`` has replacement characters.
+
+    ``doc`` comes out of an ``explode_outer`` of one element.  The optimizer copies a
+    column's expression into everything that uses it, but not through a
+    generator, so each message is parsed once however many fields are read.
     """
     src = distinct_messages(messages) if dedupe else messages
     text = F.col("value").cast("string")
     return (
         src.withColumn("event_type", event_type(F.col("topic")))
         .withColumn("payload", F.make_valid_utf8(text))
-        .withColumn("doc", F.when(F.is_valid_utf8(text), J.parse(text)))
+        .select("*", F.explode_outer(F.array(F.when(F.is_valid_utf8(text), J.parse(text)))).alias("doc"))
         .withColumn("is_json", J.is_object(F.col("doc")))
     )
 
