@@ -38,50 +38,67 @@ class Classifier:
     intercept: float
 
 
-def _distinct(text: str | None, owner: np.ndarray) -> np.ndarray:
-    """The buckets of the text's n-grams, each once.  ``owner`` is scratch space, one place per bucket."""
-    data = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    found, code = [], data
-    for size in range(2, max(_SIZES) + 1):
-        code = code[:-1] * np.uint64(0x110001) + data[size - 1 :]
-        if size in _SIZES:
-            found.append(((code + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64))
-    buckets = np.concatenate(found)
-    # The last to write its number into a bucket is the one that stays.
-    numbers = np.arange(len(buckets))
-    owner[buckets] = numbers
-    return buckets[owner[buckets] == numbers]
-
-
-def _scratch() -> np.ndarray:
-    return np.zeros(1 << _BUCKET_BITS, np.int64)
-
-
-@F.pandas_udf(ArrayType(IntegerType()))
-def _features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    owner = _scratch()
-    for texts in batches:
-        yield pd.Series([_distinct(t, owner).astype(np.int32) for t in texts], dtype=object)
+class _Grams:
+    """Finds the distinct n-gram buckets of one text after another."""
+
+    def __init__(self, slice_size: int = 200_000):
+        self.slice_size = slice_size
+        self._owner = np.zeros(1 << _BUCKET_BITS, np.int32)
+        self._last = np.zeros(1 << _BUCKET_BITS, np.int32)
+        self._number = 0
+
+    def distinct(self, text: str | None) -> np.ndarray:
+        """The buckets of the text's n-grams, each once.
+
+        A long text is hashed in overlapping slices, so it takes no more memory
+        than a slice and its distinct buckets.
+        """
+        text, overlap = f" {(text or '').lower()} ", max(_SIZES) - 1
+        self._number += 1
+        found = []
+        for start in range(0, max(1, len(text) - overlap), self.slice_size):
+            buckets = self._buckets(text[start : start + self.slice_size + overlap])
+            new = buckets[self._last[buckets] != self._number]
+            self._last[new] = self._number
+            # The last to write its place into a bucket is the one that stays.
+            places = np.arange(len(new), dtype=np.int32)
+            self._owner[new] = places
+            found.append(new[self._owner[new] == places])
+        return np.concatenate(found)
+
+    @staticmethod
+    def _buckets(text: str) -> np.ndarray:
+        data = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        found, code = [], data
+        for size in range(2, max(_SIZES) + 1):
+            code = code[:-1] * np.uint64(0x110001) + data[size - 1 :]
+            if size in _SIZES:
+                found.append(((code + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32))
+        return np.concatenate(found)
 
 
 def _texts_with(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How many texts, and toxic ones, of a partition have each n-gram."""
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int64)
+    grams, counts = _Grams(), np.zeros((2, 1 << _BUCKET_BITS), np.int32)
     for frame in frames:
-        for toxic, buckets in zip(frame["toxic"], frame["buckets"]):
-            counts[:, buckets] += [[toxic], [1]]
+        for toxic, text in zip(frame["toxic"], frame["text"]):
+            buckets = grams.distinct(text)
+            counts[1, buckets] += 1
+            if toxic:
+                counts[0, buckets] += 1
     found = np.flatnonzero(counts[1])
     yield pd.DataFrame({"bucket": found.astype(np.int32), "t": counts[0, found], "n": counts[1, found]})
 
 
-def _log_ratios(features: DataFrame, min_texts: int, min_ratio: float) -> dict[int, float]:
-    """Smoothed log ratio of the share of toxic to the share of other texts that have each n-gram."""
-    toxic, texts = features.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+def _log_ratios(texts: DataFrame, toxic: int, total: int, min_texts: int, min_ratio: float) -> np.ndarray:
+    """For each bucket the smoothed log ratio of the share of toxic to the share of other texts that have it; 0 if unused."""
     # The sample is bounded; few tasks make few partial tables to shuffle.
-    counts = features.coalesce(3).mapInPandas(_texts_with, "bucket int, t long, n long").groupBy("bucket").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
-    ratio = F.log((F.col("t") + 1) / (toxic + 2)) - F.log((F.col("n") - F.col("t") + 1) / (texts - toxic + 2))
-    kept = counts.filter(F.col("n") >= min_texts).select("bucket", ratio.alias("ratio")).filter(F.abs("ratio") >= min_ratio)
-    return {row["bucket"]: row["ratio"] for row in kept.toLocalIterator()}  # one entry per bucket at most
+    counts = texts.coalesce(3).mapInPandas(_texts_with, "bucket int, t long, n long").groupBy("bucket").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
+    ratio = F.log((F.col("t") + 1) / (toxic + 2)) - F.log((F.col("n") - F.col("t") + 1) / (total - toxic + 2))
+    kept = counts.filter(F.col("n") >= min_texts).select("bucket", ratio.alias("ratio")).filter(F.abs("ratio") >= min_ratio).toArrow()
+    ratios = np.zeros(1 << _BUCKET_BITS)
+    ratios[kept["bucket"].to_numpy()] = kept["ratio"].to_numpy()  # one entry per bucket at most
+    return ratios
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_texts: int = 3, min_ratio: float = 1.0, penalty: float = 0.001) -> Classifier:
@@ -93,27 +110,34 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_texts: i
     """
     marked = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = settled(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labelled-sample")
-    features = settled(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", _features("text").alias("buckets")), "ngram-features")
-    table = np.zeros(1 << _BUCKET_BITS)
-    toxic, texts = features.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
-    ratios = _log_ratios(features, min_texts, min_ratio)
-    if not ratios or toxic in (0, texts):
-        return Classifier(table, float(np.log((toxic + 0.5) / (texts - toxic + 0.5))))
-    place = {bucket: i for i, bucket in enumerate(sorted(ratios))}
-    shared = docs.sparkSession.sparkContext.broadcast((place, ratios))
+    texts = settled(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled-texts")
+    toxic, total = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    ratios = _log_ratios(texts, toxic, total, min_texts, min_ratio)
+    used = np.flatnonzero(ratios)
+    if not len(used) or toxic in (0, total):
+        return Classifier(np.zeros(len(ratios)), float(np.log((toxic + 0.5) / (total - toxic + 0.5))))
+    sent = docs.sparkSession.sparkContext.broadcast(ratios)
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        grams, place = _Grams(), np.cumsum(sent.value != 0) - 1
+        for batch in batches:
+            found = (grams.distinct(text) for text in batch)
+            yield pd.Series([np.sort(place[buckets[sent.value[buckets] != 0]]).astype(np.int32) for buckets in found], dtype=object)
+
+    size = len(used)
 
-    def scale(buckets: list[int]) -> SparseVector:
-        places, values = shared.value
-        return Vectors.sparse(len(places), {places[b]: values[b] for b in buckets if b in places})
+    weights = docs.sparkSession.sparkContext.broadcast(ratios[used])
 
-    scaled = F.udf(scale, VectorUDT())
+    def scale(places: list[int]) -> SparseVector:
+        return Vectors.sparse(size, places, weights.value[places])
 
     # Every step shuffles one gradient for each task: the sample is bounded, so few tasks do.
-    rows = features.coalesce(4).select(F.col("toxic").cast("double").alias("label"), scaled("buckets").alias("features"))
+    found = settled(texts.select(F.col("toxic").cast("double").alias("label"), features("text").alias("places")), "ngram-features")
+    rows = found.coalesce(4).select("label", F.udf(scale, VectorUDT())("places").alias("features"))
     model = LogisticRegression(regParam=penalty, standardization=False, maxIter=100).fit(rows)
-    weights = model.coefficients.toArray()
-    for bucket, i in place.items():
-        table[bucket] = weights[i] * ratios[bucket]
+    table = np.zeros(len(ratios))
+    table[used] = model.coefficients.toArray() * ratios[used]
     return Classifier(table, model.intercept)
 
 
@@ -122,8 +146,8 @@ def score(text: Column, classifier: Classifier) -> Column:
 
     @F.pandas_udf("double")
     def odds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        owner = _scratch()
+        grams = _Grams()
         for texts in batches:
-            yield pd.Series([classifier.table[_distinct(t, owner)].sum() for t in texts], dtype="float64")
+            yield pd.Series([classifier.table[grams.distinct(t)].sum() for t in texts], dtype="float64")
 
     return 1 / (1 + F.exp(-(odds(text) + classifier.intercept)))
