@@ -158,35 +158,41 @@ def _luhn(digits: str) -> int:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
+#: Attempts with surrogates of one length.
+_CROWDED = 4
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of one mention; mentions with one canonical form get the same but for case and separators.
 
-    Of a "name" only the first name is replaced.
+    Of a "name" only the first name is replaced.  After every few attempts the
+    surrogate grows by a character, so a free one exists however many values
+    have the same short form.
     """
-    entity = canonical(kind, value)
+    entity, more = canonical(kind, value), attempt // _CROWDED
     stream = _Stream(key, kind, entity, attempt)
     if kind == "ip":
         return ".".join(str(1 + stream.below(254)) for _ in range(4))
     if kind == "email":
         local, _, domain = entity.partition("@")
         host, _, end = domain.rpartition(".")
-        return f"{_same_shape(local, stream)}@{_same_shape(host, stream)}.{end}"
+        return f"{_same_shape(local + "a" * more, stream)}@{_same_shape(host, stream)}.{end}"
     if kind == "surname":
-        return _same_shape(entity, stream).capitalize()
+        return _same_shape(entity + "a" * more, stream).capitalize()
     if kind == "name":
         title, first, last = value.split(" ")
         if not first.isascii():
-            return f"{title} {_same_shape(first.casefold(), stream).capitalize()} {last}"
+            return f"{title} {_same_shape(first.casefold() + "a" * more, stream).capitalize()} {last}"
         gender = next((g for g, names in NAMES.items() if first.capitalize() in names), TITLES[title.rstrip(".")])
         names = NAMES[gender or "mf"[stream.below(2)]]
         # Double names where a last name has more first names than there are to choose from.
         return f"{title} {'-'.join(names[stream.below(len(names))] for _ in range(1 + attempt // 2))} {last}"
     fixed = 2 if kind == "account" else len(re.match(r"\+\d{0,2}|00\d\d|0?", entity)[0]) if kind == "phone" else 0
-    drawn = entity[:fixed] + _same_shape(entity[fixed:], stream)
+    drawn = entity[:fixed] + _same_shape(entity[fixed:] + "0" * more, stream)
     if kind == "card" and _luhn(entity) == 0:
         drawn = next(d for d in (drawn[:-1] + str(i) for i in range(10)) if _luhn(d) == 0)
     characters = iter(drawn)
-    return "".join(next(characters) if c.isalnum() or c == "+" else c for c in value)
+    return "".join([next(characters) if c.isalnum() or c == "+" else c for c in value]) + "".join(characters)
 
 
 def replaced(text: str, key: bytes, attempts: dict[str, int]) -> tuple[str, int]:
