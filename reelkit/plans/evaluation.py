@@ -204,7 +204,7 @@ def compare_popularity_models(spark: SparkSession, tables_dir: str, k: int = 20)
         long = m.select(F.explode(pairs).alias("p")).select("p.*").filter(F.col("value").isNotNull())
         long = long.select(F.lit(name).alias("model"), F.lit(pos).alias("_pos"), "metric", "value")
         rows = long if rows is None else rows.unionByName(long)
-    best = rows.groupBy("metric").agg(F.max_by(F.col("model"), F.struct(F.col("value"), -F.col("_pos"))).alias("_best"))
+    best = rows.groupBy("metric").agg(F.max_by(F.col("model"), F.struct(F.round("value", 9), -F.col("_pos"))).alias("_best"))
     return rows.join(best, "metric").select("model", "metric", "value", (F.col("model") == F.col("_best")).alias("is_best"))
 
 
