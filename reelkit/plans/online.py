@@ -177,29 +177,23 @@ FROM s"""
 def windowed_success(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
     """Share of successful responses followed, within the window, by the same user watching a listed movie.
 
-    Listed movies are exploded (bounded by the list length) and joined to
-    watches on (user, movie) with a time-range condition, then reduced to
-    one flag per response: an equi-join, never a pairing of all events.
+    Time is cut into buckets as long as the window, so a window ends in the
+    bucket after its own.  Of a user's watches of a movie only the last time
+    in the response's bucket and the first in the next can decide, so every
+    listed movie meets two rows, however often it was watched.
     """
+    length = minutes * 60000
     msgs = messages(spark, tables_dir)
     r = bus.responses(msgs).filter(
         F.col("ts").isNotNull() & F.col("user_id").isNotNull() & (F.col("status") == 200)
     ).select(*bus.POSITION, "ts", "user_id", "model_version", "movie_ids")
-    w = bus.decode(msgs).filter((F.col("event_type") == "watch") & F.col("is_json"))
-    from reelkit.functions import json as J
-
-    w = w.select(
-        J.as_long(J.field(F.col("doc"), "ts")).alias("w_ts"),
-        J.as_long(J.field(F.col("doc"), "user_id")).alias("user_id"),
-        J.as_long(J.field(F.col("doc"), "movie_id")).alias("movie_id"),
-    ).dropna()
-    listed = r.select(*bus.POSITION, "ts", "user_id", F.explode_outer(F.array_distinct("movie_ids")).alias("movie_id")).filter(
-        F.col("movie_id").isNotNull()
-    )
-    window = F.lit(minutes * 60000)
-    matched = listed.join(w, ["user_id", "movie_id"]).filter(
-        (F.col("w_ts") > F.col("ts")) & (F.col("w_ts") < F.col("ts") + window)
-    ).select(*bus.POSITION).distinct()
+    bucket = F.floor(F.col("ts") / length).cast("long")
+    watched = bus.watches(msgs).withColumn("bucket", bucket).groupBy("user_id", "movie_id", "bucket").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    listed = r.select(*bus.POSITION, "ts", "user_id", bucket.alias("own"), F.explode(F.array_distinct("movie_ids")).alias("movie_id"))
+    listed = listed.select("*", F.explode(F.array(F.col("own"), F.col("own") + 1)).alias("bucket"))
+    inside = F.when(F.col("bucket") == F.col("own"), F.col("last_ts") > F.col("ts")).otherwise(F.col("first_ts") < F.col("ts") + length)
+    matched = listed.join(watched, ["user_id", "movie_id", "bucket"]).filter(inside).select(*bus.POSITION).distinct()
     flagged = r.join(matched.withColumn("ok", F.lit(1)), bus.POSITION, "left")
     per = flagged.filter(F.col("model_version").isNotNull()).groupBy("model_version").agg(
         F.count(F.lit(1)).alias("responses"), F.count("ok").alias("successes")

@@ -478,6 +478,8 @@ SELECT model, version, requests, mean_latency_ms, mean_latency_ms / 1000.0 * 1e6
 STEP_US = 30_000_000
 # Alert rules: name, severity, trailing window in 30-second steps.
 ALERT_RULES = [("high_error_rate", "warning", 10), ("high_p95_latency", "warning", 10), ("low_availability", "critical", 120)]
+# Steps evaluated together in one group: a week.
+ALERT_CHUNK = 20_160
 
 
 def alert_intervals(spark: SparkSession, tables_dir: str, pending_steps: int = 10) -> DataFrame:
@@ -488,8 +490,12 @@ def alert_intervals(spark: SparkSession, tables_dir: str, pending_steps: int = 1
     over the last hour below 70% (critical).  A rule fires once its
     condition has held at every evaluation of the pending period (5
     minutes), and a window without requests is its own "no data" state that
-    never fires.  Requests are first counted into 30-second steps, so the
-    windows run over a grid as long as the history, not over the log.
+    never fires.
+
+    Requests are first counted into 30-second steps.  Only steps within reach
+    of a request are evaluated, so a gap of years costs nothing.  Each week is
+    evaluated by itself, with a copy of the counts just before it; intervals
+    that touch at the turn of a week are joined at the end.
     """
     log = request_log(spark, tables_dir)
     us = F.unix_micros("ts")
@@ -499,21 +505,26 @@ def alert_intervals(spark: SparkSession, tables_dir: str, pending_steps: int = 1
         F.count(F.lit(1)).alias("n"), F.count_if(V.is_server_error()).alias("e"),
         F.count(F.col("latency_ms")).alias("ln"),
         *[F.count_if(lat_s <= F.lit(b)).alias(f"b{i}") for i, b in enumerate(V.LATENCY_BOUNDS)])
-    span = counts.agg(F.min("t_us").alias("lo"), F.max("t_us").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.lit(STEP_US))).alias("t_us"))
-    g = grid.join(counts, "t_us", "left").fillna(0).withColumn("k", (F.col("t_us") / STEP_US).cast("long"))
-    # The grid has one row per 30 seconds of history; these windows run over it, not over requests.
-    w5 = Window.orderBy("k").rangeBetween(-9, 0)
-    w60 = Window.orderBy("k").rangeBetween(-119, 0)
-    for c in ["n", "e", "ln"] + [f"b{i}" for i in range(len(V.LATENCY_BOUNDS))]:
-        g = g.withColumn(f"{c}_5", F.sum(c).over(w5))
-    g = g.withColumn("n_60", F.sum("n").over(w60)).withColumn("e_60", F.sum("e").over(w60))
+    reach = max(window for _, _, window in ALERT_RULES) + pending_steps
+    k = F.floor(F.col("t_us") / STEP_US).cast("long")
+    own = F.floor(F.col("k") / ALERT_CHUNK).cast("long")
+    chunks = F.array_distinct(F.array(own, F.floor((F.col("k") + reach) / ALERT_CHUNK).cast("long")))
+    near = counts.withColumn("k", k).drop("t_us").withColumn("chunk", F.explode(chunks))
+    ordered = Window.partitionBy("chunk").orderBy("k")
+    # Every step from one request up to the next, or to the end of its reach; counts stay with the first.
+    last = F.least(F.col("k") + reach, F.coalesce(F.lead("k").over(ordered) - 1, F.col("k") + reach))
+    g = near.withColumn("_steps", F.sequence("k", last)).select("*", F.posexplode("_steps").alias("_at", "_k")).drop("_steps", "k")
+    measures = ["n", "e", "ln"] + [f"b{i}" for i in range(len(V.LATENCY_BOUNDS))]
+    g = g.select("chunk", F.col("_k").alias("k"), *[F.when(F.col("_at") == 0, F.col(c)).otherwise(0).alias(c) for c in measures])
+    w5, w60 = ordered.rangeBetween(-9, 0), ordered.rangeBetween(-119, 0)
+    g = g.select("*", *[F.sum(c).over(w5).alias(f"{c}_5") for c in measures],
+                 F.sum("n").over(w60).alias("n_60"), F.sum("e").over(w60).alias("e_60"))
     hist = g.withColumnRenamed("n", "n_step").withColumn("n", F.col("ln_5")).withColumn(
         "c", F.array(*[F.col(f"b{i}_5") for i in range(len(V.LATENCY_BOUNDS))]))
     hist = hist.withColumn("p95", F.when(F.col("n") > 0, V.interpolated_quantile(0.95)))
-    hist = hist.withColumn("p95_max10", F.max("p95").over(Window.orderBy("k").rangeBetween(-19, 0)))
+    hist = hist.withColumn("p95_max10", F.max("p95").over(ordered.rangeBetween(-19, 0)))
     state = hist.select(
-        "k", "t_us",
+        "chunk", "k",
         F.when(F.col("n_5") == 0, F.lit(None)).otherwise(F.col("e_5") / F.col("n_5") > 0.05).alias("high_error_rate"),
         F.when(F.col("p95_max10").isNull(), F.lit(None)).otherwise(F.col("p95_max10") > 1.0).alias("high_p95_latency"),
         F.when(F.col("n_60") == 0, F.lit(None)).otherwise(
@@ -521,17 +532,21 @@ def alert_intervals(spark: SparkSession, tables_dir: str, pending_steps: int = 1
     )
     rules = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(sev).alias("severity"), F.col(name).alias("cond"))
                       for name, sev, _ in ALERT_RULES])
-    long = state.select("k", "t_us", F.explode(rules).alias("r")).select("k", "t_us", "r.*")
-    held = Window.partitionBy("rule").orderBy("k").rangeBetween(-pending_steps, 0)
+    long = state.select("chunk", "k", F.explode(rules).alias("r")).select("chunk", "k", "r.*")
+    by_rule = Window.partitionBy("rule", "chunk").orderBy("k")
     on = F.coalesce(F.col("cond"), F.lit(False)).cast("int")
-    long = long.withColumn("_on", on).withColumn("_held", F.sum("_on").over(held)).withColumn(
-        "firing", F.col("_held") == pending_steps + 1)
-    # Consecutive firing evaluations form one interval: number them by the steps that are not firing.
-    seq = Window.partitionBy("rule").orderBy("k")
-    runs = long.withColumn("_run", F.sum((~F.col("firing")).cast("int")).over(seq)).filter("firing")
-    return runs.groupBy("rule", "severity", "_run").agg(
-        F.timestamp_micros(F.min("t_us")).alias("start"), F.timestamp_micros(F.max("t_us")).alias("end"),
-        F.count(F.lit(1)).alias("evaluations")).drop("_run")
+    firing = F.sum(on).over(by_rule.rangeBetween(-pending_steps, 0)) == pending_steps + 1
+    # Consecutive firing steps differ from their row number by the same amount.
+    fired = long.withColumn("firing", firing).filter(F.col("firing") & (own == F.col("chunk")))
+    runs = fired.withColumn("_run", F.col("k") - F.row_number().over(by_rule)).groupBy("rule", "severity", "chunk", "_run").agg(
+        F.min("k").alias("from"), F.max("k").alias("to"))
+    in_order = Window.partitionBy("rule").orderBy("from")
+    new = F.coalesce(F.lag("to").over(in_order) + 1 < F.col("from"), F.lit(True)).cast("int")
+    joined = runs.withColumn("_new", new).withColumn("_run", F.sum("_new").over(in_order)).groupBy("rule", "severity", "_run").agg(
+        F.min("from").alias("from"), F.max("to").alias("to"))
+    return joined.select(
+        "rule", "severity", F.timestamp_micros(F.col("from") * STEP_US).alias("start"),
+        F.timestamp_micros(F.col("to") * STEP_US).alias("end"), (F.col("to") - F.col("from") + 1).alias("evaluations"))
 
 
 def service_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -196,6 +196,13 @@ def rate_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def watches(messages: DataFrame) -> DataFrame:
+    """Watch messages with integer ts, user_id and movie_id, whatever their progress."""
+    d = decode(messages).filter((F.col("event_type") == "watch") & F.col("is_json"))
+    names = ["ts", "user_id", "movie_id"]
+    return d.select(*POSITION, *[J.as_long(_f(n)).alias(n) for n in names]).dropna(subset=names)
+
+
 def requests(messages: DataFrame) -> DataFrame:
     """reco_requests messages with leniently typed fields (null where a field has the wrong type)."""
     d = decode(messages).filter((F.col("event_type") == "reco_requests") & F.col("is_json"))

@@ -122,6 +122,25 @@ def test_approx_percentiles_are_values_within_one_percent_rank(spark, data_root)
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
 
 
+LOG_SCHEMA = ("ts timestamp, instance string, client_id string, method string, endpoint string, status int, "
+              "latency_ms double, model string, cached boolean")
+
+
+def test_alert_intervals_cross_weeks_and_skip_gaps(spark, tmp_path):
+    # Made-up traffic: failures every 30 s for an hour across the turn of an evaluated week, and one request of 1970.
+    turn = dt.datetime.fromtimestamp(2815 * S.ALERT_CHUNK * 30, dt.timezone.utc)
+    times = [turn + dt.timedelta(seconds=30 * i) for i in range(-60, 60)] + [dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)]
+    rows = [(t, "a", "c", "GET", "/x", 500 if t.year > 1970 else 200, 50.0, None, None) for t in times]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{tmp_path}/request_log.parquet")
+    got = {r.rule: r for r in S.alert_intervals(spark, str(tmp_path)).collect()}
+    assert set(got) == {"high_error_rate", "low_availability"}
+    # Ten steps are pending; the last failure stays in a window of 10 or 120 steps.
+    for rule, window in (("high_error_rate", 10), ("low_availability", 120)):
+        assert got[rule].start == turn - dt.timedelta(seconds=30 * 50)
+        assert got[rule].end == turn + dt.timedelta(seconds=30 * (59 + window - 1))
+        assert got[rule].evaluations == 110 + window - 1
+
+
 def test_alert_intervals_fire_after_the_pending_period(spark):
     # Made-up traffic: one request every 10 s for 20 minutes, all failing from minute 5 on.
     rows = [(T0 + dt.timedelta(seconds=10 * i), "a", "c", "GET", "/x", 500 if i >= 30 else 200, 50.0, None, None)
