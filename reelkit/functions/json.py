@@ -107,6 +107,12 @@ def as_long_array(value: Column) -> Column:
     return F.when(is_integer_array(value), F.transform(items, lambda x: F.try_variant_get(x, "$", "bigint")))
 
 
+def longs_in(value: Column) -> Column:
+    """The integers of a JSON array in their order, without its other elements; null for other values."""
+    items = F.when(kind(value).startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    return F.transform(F.filter(items, is_integer), lambda x: F.try_variant_get(x, "$", "bigint"))
+
+
 def has(doc: Column, name: str) -> Column:
     """True when the object has key ``name`` (even with a null value)."""
     return field(doc, name).isNotNull()

@@ -14,8 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelkit.functions import json as J
+from reelkit.functions.times import from_seconds
+from reelkit.plans import sqlparts as Q
 from reelkit.plans.tables import top_n
-from reelkit.session import use_utc
+from reelkit.session import output_dir, use_utc
+from reelkit.sources import bus
+from reelkit.sources.catalogue import decode_line
 from reelkit.sources.tables import table
 
 TRACE_COLUMNS = [
@@ -169,3 +174,45 @@ def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 MODEL_CATALOG_SQL = """SELECT name, arg_max_null(version, (is_latest, version)) AS version, arg_max_null(model_type, (is_latest, version)) AS model_type,
   arg_max_null(trained_at, (is_latest, version)) AS trained_at, arg_max_null(metrics, (is_latest, version)) AS metrics
 FROM model_registry WHERE NOT contains(name, ':') GROUP BY name"""
+
+
+def personal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record about a user: ``user_id, source, position`` in the source, and its time if it has one."""
+    profile = table(spark, tables_dir, "user_lines").select(
+        F.get(F.split(decode_line(F.col("line")), "::", 2), F.lit(0)).try_cast("bigint").alias("user_id"), F.lit("profile").alias("source"),
+        F.concat_ws("/", "file", "line_no").alias("position"), F.lit(None).cast("timestamp").alias("at"))
+    rated = F.when(F.col("timestamp") > 0, from_seconds(F.col("timestamp")))
+    ratings = table(spark, tables_dir, "ratings").select(
+        "user_id", F.lit("ratings").alias("source"), F.concat_ws("/", "movie_id", "timestamp").alias("position"), rated.alias("at"))
+    traces = table(spark, tables_dir, "traces").select(
+        "user_id", F.lit("traces").alias("source"), F.col("request_id").alias("position"), F.col("server_timestamp").alias("at"))
+    decoded = bus.decode(table(spark, tables_dir, "topic_messages")).filter("is_json")
+    events = decoded.select(
+        J.as_long(J.field(F.col("doc"), "user_id")).alias("user_id"), F.col("topic").alias("source"),
+        F.concat_ws("/", "partition", "offset").alias("position"), F.col("timestamp").alias("at"), F.lit(True).alias("on_bus"))
+    held = profile.unionByName(ratings).unionByName(traces).withColumn("on_bus", F.lit(False))
+    return held.unionByName(events).filter(F.col("user_id").isNotNull())
+
+
+def compliance_audit(spark: SparkSession, tables_dir: str, as_of: str = "2024-02-15", keep_days: int = 30) -> DataFrame:
+    """What is held about each user in every source, since when, and how many bus messages outlived ``keep_days``.
+
+    The single records are written first, as a trail that answers a request
+    for access or deletion.
+    """
+    trail = output_dir(use_utc(spark), "compliance_audit")
+    personal_records(spark, tables_dir).write.parquet(trail)
+    horizon = F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(keep_days))
+    return spark.read.parquet(trail).groupBy("user_id", "source").agg(
+        F.count(F.lit(1)).alias("records"), F.min("at").alias("first_seen"), F.max("at").alias("last_seen"),
+        F.when(F.max("on_bus"), F.count_if(F.col("at") < horizon)).alias("overdue"))
+
+
+COMPLIANCE_AUDIT_SQL = f"""WITH {Q.MESSAGES},
+r AS (SELECT TRY_CAST(string_split({Q.strip(Q.latin1('line'))}, '::')[1] AS BIGINT) AS user_id, 'profile' AS source, NULL::TIMESTAMPTZ AS seen FROM user_lines
+  UNION ALL SELECT user_id, 'ratings', CASE WHEN "timestamp" > 0 AND "timestamp" < 253402300800 THEN make_timestamptz("timestamp" * 1000000) END FROM ratings
+  UNION ALL SELECT user_id, 'traces', server_timestamp FROM traces
+  UNION ALL SELECT {Q.jint('doc', 'user_id')}, topic, arrival FROM docs WHERE is_json)
+SELECT user_id, source, count(*) AS records, min(seen) AS first_seen, max(seen) AS last_seen,
+  CASE WHEN source NOT IN ('profile', 'ratings', 'traces') THEN count(*) FILTER (WHERE seen < TIMESTAMPTZ '2024-01-16 00:00:00+00') END AS overdue
+FROM r WHERE user_id IS NOT NULL GROUP BY user_id, source"""

@@ -122,6 +122,15 @@ def jintarray(doc: str, f: str) -> str:
     )
 
 
+def jints(doc: str, f: str) -> str:
+    """The integral numbers of an array, without its other elements; null for other values."""
+    number = "json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(x AS DOUBLE) = floor(CAST(x AS DOUBLE))"
+    return (
+        f"(CASE WHEN {jtype(doc, f)} = 'ARRAY' THEN list_transform(list_filter(json_extract({doc}, '$.{f}[*]'), lambda x: {number}), "
+        f"lambda x: CAST(CAST(x AS DOUBLE) AS BIGINT)) END)"
+    )
+
+
 def _jtest(doc: str, f: str, ftype: str) -> str:
     t = jtype(doc, f)
     if ftype == "integer":

@@ -17,6 +17,7 @@ from reelkit.functions import json as J
 from reelkit.plans import sqlparts as Q
 from reelkit.plans.tables import valid
 from reelkit.session import output_dir, use_utc
+from reelkit.streaming import compaction as CP
 from reelkit.streaming import ingest as IG
 from reelkit.streaming import online as ON
 from reelkit.streaming import sources as SS
@@ -58,6 +59,20 @@ SELECT t.event_type, count(r.reasons) FILTER (WHERE len(r.reasons) = 0) AS valid
 FROM t LEFT JOIN r USING (event_type) GROUP BY t.event_type"""
 
 
+def compact_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the small files of ingested events; the events and files left per type and UTC day of arrival."""
+    root = _ingested(spark, tables_dir, root)
+    CP.compact(spark, root)
+    return CP.stored_events(spark, root).groupBy("event_type", F.to_date("arrival").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("file").cast("int").alias("files"))
+
+
+# As long as no day takes more than one file.
+COMPACT_SNAPSHOTS_SQL = f"""WITH {Q.MESSAGES},
+r AS (SELECT event_type, arrival, {Q.violations_sql()} AS reasons FROM docs WHERE event_type IN ('watch', 'rate', 'reco_requests', 'reco_responses'))
+SELECT event_type, CAST(arrival AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS events, 1 AS files FROM r WHERE len(reasons) = 0 GROUP BY ALL"""
+
+
 def read_recent_snapshots(spark: SparkSession, tables_dir: str, root: str | None = None, n: int = 10) -> DataFrame:
     """Rate events of the newest ``n`` ingested snapshot batches, as training rating rows."""
     root = _ingested(spark, tables_dir, root)

@@ -235,6 +235,20 @@ def responses(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
+def listed_responses(messages: DataFrame) -> DataFrame:
+    """reco_responses messages with ``listed``: the integers among their movie ids, whatever else the list holds."""
+    d = decode(messages).filter((F.col("event_type") == "reco_responses") & F.col("is_json"))
+    return d.select(
+        *POSITION,
+        F.col("timestamp").alias("arrival"),
+        J.as_long(_f("ts")).alias("ts"),
+        J.as_long(_f("status")).alias("status"),
+        J.as_string(_f("request_id")).alias("request_id"),
+        J.as_string(_f("model_version")).alias("model_version"),
+        J.longs_in(_f("movie_ids")).alias("listed"),
+    )
+
+
 def interactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """user_interactions messages with leniently typed fields.
 

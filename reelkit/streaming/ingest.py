@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.sources import bus
+from reelkit.streaming.compaction import stored_events
 from reelkit.streaming.sources import run_until_caught_up
 
 FLUSH_ROWS = 1000
@@ -64,7 +65,7 @@ def ingest(spark: SparkSession, envelopes: DataFrame, root: str, every: str | No
 def ingest_counts_from(spark: SparkSession, root: str) -> DataFrame:
     """Valid and invalid message counts per schema type from the stored tables (zeros included)."""
     root = root.rstrip("/")
-    valid = spark.read.schema(_COUNTED).parquet(f"{root}/valid").groupBy("event_type").agg(F.count(F.lit(1)).alias("valid"))
+    valid = stored_events(spark, root).groupBy("event_type").agg(F.count(F.lit(1)).alias("valid"))
     quarantine = spark.read.schema(_COUNTED).parquet(f"{root}/quarantine")
     invalid = quarantine.groupBy("event_type").agg(F.count(F.lit(1)).alias("invalid"))
     types = spark.createDataFrame([(t,) for t in bus.SCHEMA_TYPES], "event_type string")
@@ -73,7 +74,7 @@ def ingest_counts_from(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_snapshots(spark: SparkSession, root: str, event_type: str = "rate", n: int | None = 10) -> DataFrame:
     """The events of the newest ``n`` ingested batches of one type (all batches when ``n`` is None)."""
-    snaps = spark.read.parquet(f"{root.rstrip('/')}/valid").filter(F.col("event_type") == event_type)
+    snaps = stored_events(spark, root).drop("file").filter(F.col("event_type") == event_type)
     if n is None:
         return snaps
     batches = snaps.select("ingested_at").distinct()

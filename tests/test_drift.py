@@ -16,6 +16,8 @@ CASES = [
     (D.rating_anomalies, D.RATING_ANOMALIES_SQL),
     (D.exposure_fairness, D.EXPOSURE_FAIRNESS_SQL),
     (D.model_metric_drift, D.MODEL_METRIC_DRIFT_SQL),
+    (D.genre_preference_drift, D.GENRE_PREFERENCE_DRIFT_SQL),
+    (D.popularity_feedback_loop, D.POPULARITY_FEEDBACK_LOOP_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (P.audit_trail, P.AUDIT_TRAIL_SQL),
     (P.provenance_summary, P.PROVENANCE_SUMMARY_SQL),
     (P.model_catalog, P.MODEL_CATALOG_SQL),
+    (P.compliance_audit, P.COMPLIANCE_AUDIT_SQL),
 ]
 
 

@@ -128,8 +128,8 @@ LOG_SCHEMA = ("ts timestamp, instance string, client_id string, method string, e
 
 def test_alert_intervals_cross_weeks_and_skip_gaps(spark, tmp_path):
     # Made-up traffic: failures every 30 s for an hour across the turn of an evaluated week, and one request of 1970.
-    turn = dt.datetime.fromtimestamp(2815 * S.ALERT_CHUNK * 30, dt.timezone.utc)
-    times = [turn + dt.timedelta(seconds=30 * i) for i in range(-60, 60)] + [dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)]
+    turn = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=2815 * S.ALERT_CHUNK * 30)
+    times = [turn + dt.timedelta(seconds=30 * i) for i in range(-60, 60)] + [dt.datetime(1970, 1, 2)]
     rows = [(t, "a", "c", "GET", "/x", 500 if t.year > 1970 else 200, 50.0, None, None) for t in times]
     spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{tmp_path}/request_log.parquet")
     got = {r.rule: r for r in S.alert_intervals(spark, str(tmp_path)).collect()}

@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from reelkit.plans import streams as P
+from reelkit.streaming import compaction as CP
 from reelkit.streaming import ingest as IG
 from reelkit.streaming import online as ON
 from reelkit.streaming import sources as SS
@@ -12,6 +13,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (P.ingest_event_stream, P.INGEST_EVENT_STREAM_SQL),
+    (P.compact_snapshots, P.COMPACT_SNAPSHOTS_SQL),
     (P.latest_interaction_state, P.LATEST_INTERACTION_STATE_SQL),
     (P.upsert_current_ratings, P.UPSERT_CURRENT_RATINGS_SQL),
     (P.online_evaluation_stream, P.ONLINE_EVALUATION_STREAM_SQL),
@@ -54,6 +56,39 @@ def test_ingest_over_batches_and_restart(spark, split_bus):
     assert_same(IG.ingest_counts_from(spark, root), duck(path), P.INGEST_EVENT_STREAM_SQL)
 
 
+def test_compaction_between_ingestions(spark, split_bus, tmp_path):
+    path, capture = split_bus
+    root, bus = f"{tmp_path}/events", f"{tmp_path}/capture"
+    columns = ["topic", "partition", "offset", "arrival", "ingested_at", "value", "event_type"]
+
+    def rows(df):
+        return sorted(map(tuple, df.select(*columns).collect()))
+
+    late = "pmod(offset, 3) = 0"
+    messages = spark.read.parquet(capture)
+    messages.filter(f"NOT {late}").write.parquet(bus)
+    IG.ingest(spark, SS.drop_redelivered(_stream(spark, bus)), root)
+    started = CP.stored_events(spark, root)
+    before = rows(started)
+    CP.compact(spark, root)
+    merged = CP.stored_events(spark, root)
+    assert rows(merged) == before == rows(started)  # also for a reader that began before the merge
+    files = {r.file for r in merged.select("file").distinct().collect()}
+    CP.compact(spark, root)
+    assert {r.file for r in CP.stored_events(spark, root).select("file").distinct().collect()} == files
+
+    messages.filter(late).write.mode("append").parquet(bus)
+    IG.ingest(spark, SS.drop_redelivered(_stream(spark, bus)), root)
+    between = rows(CP.stored_events(spark, root))
+    assert len(between) > len(before)
+    # Days over the limit take several files.
+    CP.compact(spark, root, target_bytes=10_000)
+    left = CP.stored_events(spark, root)
+    assert rows(left) == between
+    assert left.select("file").distinct().count() > left.selectExpr("event_type", "to_date(arrival)").distinct().count()
+    assert_same(P.compact_snapshots(spark, path, f"{tmp_path}/whole"), duck(path), P.COMPACT_SNAPSHOTS_SQL)
+
+
 def test_keyed_state_over_batches(spark, split_bus):
     path, capture = split_bus
     root = tempfile.mkdtemp(prefix="state-")
