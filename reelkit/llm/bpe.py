@@ -27,6 +27,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -130,9 +131,7 @@ class Tokenizer:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        model = spec["model"]
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.automaton = TokenAutomaton(model["vocab"], merges, model["end_of_word_suffix"])
+        self.model = model = spec["model"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = 1 + max([*model["vocab"].values(), *self.added.values()])
         self.labels = [""] * size
@@ -143,25 +142,42 @@ class Tokenizer:
         self.bytes = dict(enumerate(byte_symbols()))
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def automaton(self) -> TokenAutomaton:
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in self.model["merges"]]
+        return TokenAutomaton(self.model["vocab"], merges, self.model["end_of_word_suffix"])
+
+    def word_bytes(self, word: str) -> str:
+        """A word in the symbols that stand for its bytes."""
+        return word.encode("utf-8", "replace").decode("latin-1").translate(self.bytes)
+
     def _encode_word(self, word: str) -> bytes:
         if len(self.known) > 300_000:  # frequent words come back at once
             self.known.clear()
         if len(self.automaton.arcs) > 2_000_000:
             self.automaton.arcs.clear()
-        symbols = word.encode("utf-8", "replace").decode("latin-1").translate(self.bytes)
+        symbols = self.word_bytes(word)
         ids = self.known[word] = np.array(self.automaton.encode(symbols + self.automaton.suffix), "<u4").tobytes()
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        out, known, encode_word = [], self.known.get, self._encode_word
+    def parts(self, text: str) -> Iterator[list[str] | int]:
+        """The words between special tokens, list by list, and the id of each special token."""
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.added:
-                out.append(np.array([self.added[part]], "<u4").tobytes())
+                yield self.added[part]
             else:
                 # Capital sigma is lower-cased by itself, not by its place in the word.
                 plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3")
-                out += [known(w) or encode_word(w) for w in self.words(plain.lower())]
+                yield self.words(plain.lower())
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
+        out, known, encode_word = [], self.known.get, self._encode_word
+        for part in self.parts(text):
+            if isinstance(part, int):
+                out.append(np.array([part], "<u4").tobytes())
+            else:
+                out += [known(w) or encode_word(w) for w in part]
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -15,8 +15,10 @@ empty result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
+import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,13 +38,45 @@ def topic(text: Column, patterns: Mapping[str, str] = TOPICS, other: str = "gene
     return F.coalesce(*[F.when(F.regexp_like(text, F.lit(p)), F.lit(name)) for name, p in patterns.items()], F.lit(other))
 
 
+class WordTokens(dict):
+    """The number of tokens of each word, worked out when a word first comes up.
+
+    The rules of ``bpe.Tokenizer`` say what a word is, and the ``tokenizers``
+    library splits it, as only the number counts here.
+    """
+
+    def __init__(self, definition: str, most: int = 400_000):
+        super().__init__()
+        self.rules, self.most = bpe.Tokenizer(definition), most
+        self.split = tokenizers.Tokenizer.from_str(definition).model.tokenize
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > self.most:
+            self.clear()
+        number = self[word] = len(self.split(self.rules.word_bytes(word)))
+        return number
+
+    def of(self, text: str) -> int:
+        """The number of tokens of a whole text."""
+        return sum(1 if isinstance(part, int) else sum(map(self.__getitem__, part)) for part in self.rules.parts(text))
+
+
 def tokens(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
     """The number of tokens that the ``tokenizer`` file, by default that of ``bpe``, makes of a text.
 
     Scripts and languages differ too much in characters per token to tell it
     from the length.
     """
-    return F.floor(F.octet_length(bpe.encoder(spark, tokenizer or bpe.default_path())(text)) / 4).cast("long")
+    with open(tokenizer or bpe.default_path(), encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordTokens(definition.value)
+        for values in batches:
+            yield pd.Series([known.of(v or "") for v in values], dtype="int64")
+
+    return count(text)
 
 
 def flattened(cells: DataFrame, column: str, power: float) -> DataFrame:
