@@ -43,10 +43,8 @@ def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its mixing cell, sampling probability and whether it is drawn."""
-    docs = table(spark, tables_dir, "documents").select(
-        "doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), mixing.tokens(spark, F.col("text")).alias("tokens")
-    )
-    docs = settled(docs, "document-tokens")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "lang", mixing.profile(spark, F.col("text")).alias("p"))
+    docs = mixing.with_topics(settled(docs.select("doc_id", "source", "lang", "p.*"), "document-profiles"))
     return mixing.sample(docs, mixing.calibrate(docs))
 
 

@@ -15,31 +15,27 @@ empty result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pandas as pd
 import tokenizers
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm import bpe
 from reelkit.llm.storage import settled
 
-#: The first topic whose pattern occurs in the text is the document's topic.
-TOPICS = {
-    "legal": r"(?i)licen[sc]ed? |copyright|warranty",
-    "tabular": r"\|[^|\n]*\|",
-    "contact": r"[\w.]@[\w-]+\.",
-}
-
-
-def topic(text: Column, patterns: Mapping[str, str] = TOPICS, other: str = "general") -> Column:
-    """The document's topic by the first matching pattern, or ``other``."""
-    return F.coalesce(*[F.when(F.regexp_like(text, F.lit(p)), F.lit(name)) for name, p in patterns.items()], F.lit(other))
+#: Words are counted in so many groups, dealt by a hash.
+WORD_GROUPS = 64
 
 
 class WordTokens(dict):
-    """The number of tokens of each word, worked out when a word first comes up.
+    """The number of tokens of each word, times ``WORD_GROUPS``, plus its group; worked out when it first comes up.
 
     The rules of ``bpe.Tokenizer`` say what a word is, and the ``tokenizers``
     library splits it, as only the number counts here.
@@ -53,30 +49,60 @@ class WordTokens(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > self.most:
             self.clear()
-        number = self[word] = len(self.split(self.rules.word_bytes(word)))
-        return number
-
-    def of(self, text: str) -> int:
-        """The number of tokens of a whole text."""
-        return sum(1 if isinstance(part, int) else sum(map(self.__getitem__, part)) for part in self.rules.parts(text))
-
-
-def tokens(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
-    """The number of tokens that the ``tokenizer`` file, by default that of ``bpe``, makes of a text.
-
-    Scripts and languages differ too much in characters per token to tell it
-    from the length.
+        code = len(self.split(self.rules.word_bytes(word))) * WORD_GROUPS + zlib.crc32(word.encode("utf-8", "replace")) % WORD_GROUPS
+        self[word] = code
+        return code
+
+    def of(self, text: str) -> tuple[int, np.ndarray]:
+        """The number of tokens of a whole text, and its words by group."""
+        specials, groups = 0, np.zeros(WORD_GROUPS, np.int64)
+        tokens = 0
+        for part in self.rules.parts(text):
+            if isinstance(part, int):
+                specials += 1
+            else:
+                codes = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
+                tokens += int((codes // WORD_GROUPS).sum())
+                groups += np.bincount(codes % WORD_GROUPS, minlength=WORD_GROUPS)
+        return tokens + specials, groups
+
+
+def profile(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
+    """A struct of the text's ``tokens`` and ``words``, the square roots of the shares of its words by group.
+
+    Tokens are those of the ``tokenizer`` file, by default that of ``bpe``:
+    scripts and languages differ too much in characters per token to tell
+    them from the length.
     """
     with open(tokenizer or bpe.default_path(), encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("tokens long, words array<float>")
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordTokens(definition.value)
         for values in batches:
-            yield pd.Series([known.of(v or "") for v in values], dtype="int64")
+            found = [known.of(v or "") for v in values]
+            shares = [np.sqrt(groups / max(1, groups.sum())).astype(np.float32) for _, groups in found]
+            yield pd.DataFrame({"tokens": [tokens for tokens, _ in found], "words": pd.Series(shares, dtype=object)})
+
+    return measured(text)
+
 
-    return count(text)
+def with_topics(docs: DataFrame, topics: int = 16, seed: int = 5) -> DataFrame:
+    """Replace ``words`` by ``topic``: the number of the cluster of documents with similar words.
+
+    All documents take part in finding the clusters.  Every group of words
+    weighs the same, however common its words are.  Documents without words
+    are alike.
+    """
+    if docs.isEmpty():
+        return docs.withColumn("topic", F.lit(0)).drop("words")
+    vectors = docs.withColumn("_words", array_to_vector("words")).drop("words")
+    scaler = StandardScaler(inputCol="_words", outputCol="_scaled", withMean=True).fit(vectors)
+    scaled = scaler.transform(vectors).drop("_words")
+    # Solved by row, as solving by block fails where fewer texts differ than there are clusters.
+    search = KMeans(k=topics, seed=seed, maxIter=10, solver="row", featuresCol="_scaled", predictionCol="topic")
+    return search.fit(scaled.select("_scaled")).transform(scaled).drop("_scaled")
 
 
 def flattened(cells: DataFrame, column: str, power: float) -> DataFrame:
