@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm import bpe, mixing, quality, secret_scan, simhash
-from reelkit.llm.storage import body, settled, whole_rows
+from reelkit.llm.storage import settled, whole_rows
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,11 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark; all documents stay.
 
-    The stage before leaves hardly any text twice, so each is scanned where it
-    is: addressing texts by content would only move them.
+    Texts are addressed by content, so each version is scanned once and its
+    findings go to every document that holds it.
     """
-    found = secret_scan.find(whole_rows(docs, "text").withColumn("text", body()))
-    clean = F.when(F.size("spans") > 0, secret_scan.redacted(F.col("text"), F.col("spans"))).otherwise(F.col("_row.text"))
+    found, _ = secret_scan.scan(whole_rows(docs, "text"))
+    clean = F.when(F.size("spans") > 0, secret_scan.redacted(F.col("_row.text"), F.col("spans"))).otherwise(F.col("_row.text"))
     return found.select(*[clean.alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns])
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reelkit.llm import components, simhash, topk, warc
+from reelkit.llm import components, secret_scan, simhash, topk, warc
 from reelkit.llm.storage import scratch_path
 
 
@@ -93,6 +93,22 @@ def test_damaged_archives_are_noticed():
     assert not warc.parse(*next(warc.records(io.BytesIO(changed))))["intact"]
 
 
+def test_redaction_scans_each_version_once(spark, monkeypatch):
+    secret = 'token = "abcdefgh1"'  # made up for the test
+    docs = spark.createDataFrame([(1, secret), (2, secret), (None, secret), (3, None), (4, ""), (5, "plain")], "doc_id long, text string")
+    scanned, find = [], secret_scan.find
+
+    def counted(blobs, *rules):
+        scanned.append(blobs.count())
+        return find(blobs, *rules)
+
+    monkeypatch.setattr(secret_scan, "find", counted)
+    clean = corpus_pipeline.redact_secrets(spark, docs, "")
+    assert sorted(map(str, clean.collect())) == sorted(
+        map(str, spark.createDataFrame([(1, '[secret]"'), (2, '[secret]"'), (None, '[secret]"'), (3, None), (4, ""), (5, "plain")], docs.schema).collect()))
+    assert scanned == [3]
+
+
 def test_pipeline_stages_on_odd_documents(spark):
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(i, text.replace("w", f"w{i}x"), "en", "a", 1, "z") for i in range(30)]
