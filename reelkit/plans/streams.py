@@ -17,6 +17,7 @@ from reelkit.functions import json as J
 from reelkit.plans import sqlparts as Q
 from reelkit.plans.tables import valid
 from reelkit.session import output_dir, use_utc
+from reelkit.sources import bus
 from reelkit.streaming import compaction as CP
 from reelkit.streaming import ingest as IG
 from reelkit.streaming import online as ON
@@ -31,7 +32,7 @@ def _root(spark: SparkSession, root: str | None, job: str) -> str:
 
 def _ingested(spark: SparkSession, tables_dir: str, root: str | None) -> str:
     root = _root(spark, root, "event_ingest")
-    IG.ingest(spark, SS.envelopes(spark, tables_dir), root)
+    IG.ingest(spark, SS.envelopes(spark, tables_dir, types=bus.SCHEMA_TYPES), root)
     return root
 
 

@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from reelkit.plans import streams as P
+from reelkit.sources.bus import SCHEMA_TYPES
 from reelkit.streaming import compaction as CP
 from reelkit.streaming import ingest as IG
 from reelkit.streaming import online as ON
@@ -56,6 +57,16 @@ def test_ingest_over_batches_and_restart(spark, split_bus):
     assert_same(IG.ingest_counts_from(spark, root), duck(path), P.INGEST_EVENT_STREAM_SQL)
 
 
+def test_ingestion_remembers_only_messages_with_a_schema(spark, tmp_path):
+    topics = ["recsys.rate", "recsys.rate", "recsys.watch", "recsys.debug", "recsys.user_interactions", None]
+    rows = [(topic, 0, 7, None, bytearray(b"{}"), None) for topic in topics]  # made-up messages, all invalid
+    spark.createDataFrame(rows, SS.ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    queries = IG.ingest(spark, SS.envelopes(spark, str(tmp_path), types=SCHEMA_TYPES), f"{tmp_path}/events")
+    assert [q.lastProgress.stateOperators[0].numRowsTotal for q in queries] == [2, 2, 2]
+    found = {r.event_type: (r.valid, r.invalid) for r in P.ingest_event_stream(spark, str(tmp_path)).collect()}
+    assert found == {"rate": (0, 1), "watch": (0, 1), "reco_requests": (0, 0), "reco_responses": (0, 0)}
+
+
 def test_compaction_between_ingestions(spark, split_bus, tmp_path):
     path, capture = split_bus
     root, bus = f"{tmp_path}/events", f"{tmp_path}/capture"
